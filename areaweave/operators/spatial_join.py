@@ -79,9 +79,10 @@ def join_points_to_polygons(points: DataFrame, polygons: DataFrame, x: str = "x"
         with_bbox(polygons, geometry).withColumn("_edges", G.edges(geometry)).drop(geometry), size)
     if est_bytes <= broadcast_limit:
         cells = F.broadcast(cells)
-    cs = F.lit(size)
-    pts = points.withColumns({"_px": F.col(x), "_py": F.col(y),
-                              "_pcx": F.floor(F.col(x) / cs), "_pcy": F.floor(F.col(y) / cs)})
+    pcx, pcy = cell_of(F.col(x), F.col(y), size)
+    nan = F.lit(float("nan"))
+    pts = points.withColumns({"_px": F.coalesce(F.col(x), nan), "_py": F.coalesce(F.col(y), nan),
+                              "_pcx": pcx, "_pcy": pcy})
     cond = ((pts["_pcx"] == cells["_cx"]) & (pts["_pcy"] == cells["_cy"])
             & (pts["_px"] >= cells["_bxmin"]) & (pts["_px"] <= cells["_bxmax"])
             & (pts["_py"] >= cells["_bymin"]) & (pts["_py"] <= cells["_bymax"])
@@ -112,7 +113,18 @@ def candidate_polygon_pairs(left: DataFrame, right: DataFrame, cell_size: float,
     return lc.join(rc, cond, "inner").drop("_cx", "_cy", "_rcx", "_rcy")
 
 
+# Cell number given to points without coordinates; no polygon ever covers it.
+NO_CELL = -(2 ** 62)
+
+
 def cell_of(x: Column, y: Column, cell_size: float) -> tuple[Column, Column]:
-    """Grid cell of a point."""
+    """Grid cell of a point, never null.
+
+    A non-nullable key keeps the optimizer from inferring ``isnotnull(key)`` and
+    pushing that filter, with the whole coordinate expression inlined, below
+    the projection stages that compute the point.  (Point coordinates in the
+    join condition are likewise made non-nullable, with NaN, which matches no box.)
+    """
     cs = F.lit(float(cell_size))
-    return F.floor(x / cs), F.floor(y / cs)
+    none = F.lit(NO_CELL).cast("bigint")
+    return F.coalesce(F.floor(x / cs), none), F.coalesce(F.floor(y / cs), none)

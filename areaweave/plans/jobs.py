@@ -22,6 +22,8 @@ from areaweave.plans.pipeline import FeaturePipeline
 from areaweave.sources import register as R
 from areaweave.sources import tables as TB
 from areaweave.session import new_run_dir
+from areaweave.streaming import incidents as SI
+from areaweave.streaming import register as SR
 
 
 def pipeline(spark: SparkSession, source_dir: str, label: str = "features") -> FeaturePipeline:
@@ -437,3 +439,30 @@ def approx_top_activity_codes(spark: SparkSession, source_dir: str) -> DataFrame
     counts = latest.groupBy("activity_code").agg(F.count("*").alias("row_count"))
     total = latest.count()
     return counts.filter(F.col("activity_code").isNotNull() & (F.col("row_count") >= 0.0075 * total))
+
+
+# ------------------------------------------------------------------ streaming
+
+def stream_incident_zone_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-zone incident counts maintained by a stream over the incident reports."""
+    p = pipeline(spark, source_dir, "stream-zones")
+    SI.start_zone_counts(spark, TB.table_glob(source_dir, TB.INCIDENT_REPORTS), p.zones,
+                         p.path("zone_counts"), p.path("zone_counts_checkpoint"))
+    return SI.read_counts(spark, p.path("zone_counts")).select("zone_id", "incident_count")
+
+
+def stream_monthly_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-zone monthly incident counts maintained by a stream over the incident reports."""
+    p = pipeline(spark, source_dir, "stream-months")
+    SI.start_monthly_counts(spark, TB.table_glob(source_dir, TB.INCIDENT_REPORTS), p.zones,
+                            p.path("month_counts"), p.path("month_counts_checkpoint"))
+    return SI.read_counts(spark, p.path("month_counts")).select("zone_id", "month", "incident_count")
+
+
+def stream_register_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register history consolidated by a stream over arriving archive lines."""
+    out = new_run_dir(spark, "stream-register")
+    store_root = f"{out}/store"
+    SR.start_register_stream(spark, TB.table_glob(source_dir, TB.REGISTER_LINES), store_root, f"{out}/checkpoint")
+    return SR.HistoryStore(spark, store_root).history().select(
+        "archive_path", "line_number", "establishment_id", "snapshot", "lat", "lon", "zone_code")

@@ -132,12 +132,13 @@ def _decode(line: Column, utf8: Column) -> Column:
 def header_map(lines: DataFrame, status: DataFrame) -> DataFrame:
     """Per usable archive: encoding flag, raw header fields and, per standard
     column, the 0-based position and raw text of the header that feeds it."""
-    usable = status.filter(F.col("reason").isNull()).select("archive_path", "snapshot", "data_member")
+    usable = status.filter(F.col("reason").isNull()).select(
+        F.col("archive_path").alias("_usable_path"), "snapshot", "data_member")
     heads = (lines.filter(F.col("line_number") == 0)
              .select("archive_path", "member_name", "line")
-             .join(usable, (lines["archive_path"] == usable["archive_path"])
-                   & (lines["member_name"] == usable["data_member"]), "inner")
-             .select(usable["archive_path"], "snapshot", "data_member", "line"))
+             .join(usable, (F.col("archive_path") == F.col("_usable_path"))
+                   & (F.col("member_name") == F.col("data_member")), "inner")
+             .select("archive_path", "snapshot", "data_member", "line"))
     utf8 = F.hex(F.substring(F.col("line"), 1, 3)) == UTF8_BOM_HEX
     text = F.regexp_replace(_decode(F.col("line"), utf8), "^\ufeff", "")
     heads = heads.select("archive_path", "snapshot", "data_member", utf8.alias("utf8"),
@@ -171,14 +172,14 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     caller checks that.  The raw ``lat_raw``/``lon_raw`` texts are kept for
     quarantine reports.
     """
-    h = headers.select("archive_path", "data_member", "snapshot", "utf8",
+    h = headers.select(F.col("archive_path").alias("_header_path"), "data_member", "snapshot", "utf8",
                        *[f"{s}_pos" for s in STANDARD_COLUMNS])
     data = lines.filter(F.col("line_number") >= 1).select("archive_path", "member_name", "line_number", "line")
-    joined = data.join(h, (data["archive_path"] == h["archive_path"])
-                       & (data["member_name"] == h["data_member"]), "inner")
-    fields = split_csv_line(_decode(joined["line"], joined["utf8"]))
-    parsed = joined.select(data["archive_path"], data["line_number"], h["snapshot"],
-                           *[F.get(fields, h[f"{s}_pos"]).alias(s) for s in STANDARD_COLUMNS])
+    joined = data.join(h, (F.col("archive_path") == F.col("_header_path"))
+                       & (F.col("member_name") == F.col("data_member")), "inner")
+    fields = split_csv_line(_decode(F.col("line"), F.col("utf8")))
+    parsed = joined.select("archive_path", "line_number", "snapshot",
+                           *[F.get(fields, F.col(f"{s}_pos")).alias(s) for s in STANDARD_COLUMNS])
     return (parsed.withColumnsRenamed({"lat": "lat_raw", "lon": "lon_raw"})
             .withColumns({"lat": parse_number("lat_raw"), "lon": parse_number("lon_raw")}))
 

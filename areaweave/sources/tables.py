@@ -22,3 +22,9 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``source_dir``."""
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def table_glob(source_dir: str, name: str) -> str:
+    """A path pattern matching exactly one raw table, usable as a streaming file source
+    (which needs a folder or pattern, not a single file path)."""
+    return posixpath.join(source_dir.rstrip("/"), f"{name}.parque[t]")
