@@ -18,6 +18,9 @@ from areaweave.plans import interpolation as I
 from areaweave.plans import layers as L
 from areaweave.plans import maps as M
 from areaweave.plans import reports as RP
+from areaweave.functions.projection import utm_to_lonlat
+from areaweave.operators.union import union_moments
+from areaweave.operators.validity import valid_only
 from areaweave.plans.pipeline import FeaturePipeline
 from areaweave.sources import register as R
 from areaweave.sources import tables as TB
@@ -383,6 +386,13 @@ def feature_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.feature_labels(units, M.balance_index(units))
 
 
+def layer_centroid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Centroid of the union of all unit feature polygons, in metres and degrees."""
+    p = pipeline(spark, source_dir, "map")
+    m = union_moments(valid_only(p.unit_features.select("fid", "geometry")), "fid")
+    return utm_to_lonlat(m.select("x", "y"), p.srid, "x", "y", "lon", "lat").select("x", "y", "lon", "lat")
+
+
 def unit_layer_lonlat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unit feature polygons in WGS84 longitude and latitude."""
     p = pipeline(spark, source_dir, "map")
