@@ -75,8 +75,13 @@ def join_points_to_polygons(points: DataFrame, polygons: DataFrame, x: str = "x"
     """
     size, est_bytes = plan_index(polygons, geometry, cell_size)
     poly_cols = [c for c in polygons.columns if c != geometry]
-    cells = explode_cells(
-        with_bbox(polygons, geometry).withColumn("_edges", G.edges(geometry)).drop(geometry), size)
+    # Boxes grow by the boundary tolerance, so points that the predicate counts
+    # as on an edge are not lost to the box or cell filters first.
+    tol = G.BOUNDARY_TOLERANCE
+    boxed = with_bbox(polygons, geometry).withColumns({
+        "_bxmin": F.col("_bxmin") - tol, "_bymin": F.col("_bymin") - tol,
+        "_bxmax": F.col("_bxmax") + tol, "_bymax": F.col("_bymax") + tol})
+    cells = explode_cells(boxed.withColumn("_edges", G.edges(geometry)).drop(geometry), size)
     if est_bytes <= broadcast_limit:
         cells = F.broadcast(cells)
     pcx, pcy = cell_of(F.col(x), F.col(y), size)
