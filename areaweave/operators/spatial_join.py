@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areaweave.functions import geometry as G
-from areaweave.operators.sizing import DEFAULT_BROADCAST_LIMIT, geometry_row_bytes
+from areaweave.operators.sizing import DEFAULT_BROADCAST_LIMIT, geometry_row_bytes, spread
 
 DEFAULT_CELL_SIZE = 1000.0
 # With cells the size of the median polygon extent a typical polygon touches
@@ -86,7 +86,7 @@ def join_points_to_polygons(points: DataFrame, polygons: DataFrame, x: str = "x"
         cells = F.broadcast(cells)
     pcx, pcy = cell_of(F.col(x), F.col(y), size)
     nan = F.lit(float("nan"))
-    pts = points.withColumns({"_px": F.coalesce(F.col(x), nan), "_py": F.coalesce(F.col(y), nan),
+    pts = spread(points).withColumns({"_px": F.coalesce(F.col(x), nan), "_py": F.coalesce(F.col(y), nan),
                               "_pcx": pcx, "_pcy": pcy})
     cond = ((pts["_pcx"] == cells["_cx"]) & (pts["_pcy"] == cells["_cy"])
             & (pts["_px"] >= cells["_bxmin"]) & (pts["_px"] <= cells["_bxmax"])
@@ -104,7 +104,7 @@ def candidate_polygon_pairs(left: DataFrame, right: DataFrame, cell_size: float,
 
     Both inputs must carry bounding boxes (``_lxmin``.. and ``_rxmin``.. prefixes).
     """
-    lc = explode_cells(left, cell_size, "_l")
+    lc = explode_cells(spread(left), cell_size, "_l")
     rc = explode_cells(right, cell_size, "_r").withColumnsRenamed({"_cx": "_rcx", "_cy": "_rcy"})
     if broadcast_right:
         rc = F.broadcast(rc)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areaweave.functions.parse import parse_number, strip_blanks
+from areaweave.operators.sizing import spread
 
 # Archive names that carry no usable date, mapped to their snapshot month
 # (name without '.zip' and without a copy suffix -> 'YYYY-MM').
@@ -174,12 +175,19 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     h = headers.select(F.col("archive_path").alias("_header_path"), "data_member", "snapshot", "utf8",
                        *[f"{s}_pos" for s in STANDARD_COLUMNS])
-    data = lines.filter(F.col("line_number") >= 1).select("archive_path", "member_name", "line_number", "line")
+    data = spread(lines.filter(F.col("line_number") >= 1)
+                  .select("archive_path", "member_name", "line_number", "line"))
     joined = data.join(h, (F.col("archive_path") == F.col("_header_path"))
                        & (F.col("member_name") == F.col("data_member")), "inner")
-    fields = split_csv_line(_decode(F.col("line"), F.col("utf8")))
-    parsed = joined.select("archive_path", "line_number", "snapshot",
-                           *[F.get(fields, F.col(f"{s}_pos")).alias(s) for s in STANDARD_COLUMNS])
+    # Each line is split once.  The split array comes out of a one-element explode, so it is
+    # a generator output: filters on the fields (such as the coordinate checks) stay above
+    # it instead of being pushed into the join with the split expression copied into them.
+    positions = [f"{s}_pos" for s in STANDARD_COLUMNS]
+    split = joined.select("archive_path", "line_number", "snapshot", *positions,
+                          F.explode(F.array(split_csv_line(_decode(F.col("line"), F.col("utf8")))))
+                          .alias("_fields"))
+    parsed = split.select("archive_path", "line_number", "snapshot",
+                          *[F.get(F.col("_fields"), F.col(f"{s}_pos")).alias(s) for s in STANDARD_COLUMNS])
     return (parsed.withColumnsRenamed({"lat": "lat_raw", "lon": "lon_raw"})
             .withColumns({"lat": parse_number("lat_raw"), "lon": parse_number("lon_raw")}))
 
