@@ -399,6 +399,12 @@ def unit_layer_lonlat(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.unit_layer_lonlat(p.unit_features, p.srid)
 
 
+def map_layer_geojson(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The web-map layer: one GeoJSON Feature per unit with lon/lat polygon, values and labels."""
+    p = pipeline(spark, source_dir, "map")
+    return M.map_features(p.unit_features, M.balance_index(p.unit_features), p.srid)
+
+
 # ------------------------------------------------------------------ approximate variants
 
 def approx_decile_classes(spark: SparkSession, source_dir: str) -> DataFrame:

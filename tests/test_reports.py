@@ -145,3 +145,47 @@ def test_exact_quantiles_match_pandas_bit_for_bit(spark):
         expected = pd.Series(vs).quantile(np.linspace(0, 1, 11)).values
         for p, e in zip(M.DECILES, expected):
             assert got[(name, p)] == e, (name, p, got[(name, p)], e)
+
+
+def test_geojson_geometry_round_trip(spark):
+    import json
+    from areaweave.functions.geometry import GEOMETRY
+    from pyspark.sql import types as T
+
+    shell = [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0), (0.0, 0.0)]
+    hole = [(1.0, 1.0), (1.0, 2.0), (2.0, 2.0), (1.0, 1.0)]
+    far = [(10.5, -3.25), (11.0, -3.25), (11.0, -2.0), (10.5, -3.25)]
+    rows = [(1, [[shell, hole], [far]]), (2, None), (3, [])]
+    schema = T.StructType([T.StructField("fid", T.LongType()), T.StructField("geometry", GEOMETRY)])
+    df = spark.createDataFrame([(f, None if g is None else [[[{"x": x, "y": y} for x, y in r] for r in part]
+                                                            for part in g]) for f, g in rows], schema)
+    got = {r.fid: r.j for r in df.select("fid", F.to_json(F.struct(M.geojson_geometry("geometry").alias("g")),
+                                                           {"ignoreNullFields": "false"}).alias("j")).collect()}
+    assert json.loads(got[1])["g"] == {"type": "MultiPolygon",
+                                        "coordinates": [[[list(p) for p in shell], [list(p) for p in hole]],
+                                                        [[list(p) for p in far]]]}
+    assert json.loads(got[2])["g"] is None
+    assert json.loads(got[3])["g"] == {"type": "MultiPolygon", "coordinates": []}
+
+
+def test_map_features(units):
+    import json
+    bal = M.balance_index(units)
+    from areaweave.plans.features import UTM_SRID as srid
+    lonlat = {r.fid: r.geometry for r in M.unit_layer_lonlat(units, srid).collect()}
+    labels = {r.fid: r for r in M.feature_labels(units, bal).collect()}
+    vals = {r.fid: r for r in units.join(bal.select("fid", "balance_index"), "fid", "left").collect()}
+    feats = [json.loads(r.feature) for r in M.map_features(units, bal, srid).collect()]
+    assert len(feats) == units.count() == len({f["id"] for f in feats})
+    for f in feats:
+        fid = int(f["id"])
+        assert f["type"] == "Feature"
+        g = lonlat[fid]
+        expected = None if g is None else [[[[p.x, p.y] for p in ring] for ring in part] for part in g]
+        assert (f["geometry"] or {}).get("coordinates") == expected
+        props = f["properties"]
+        assert set(props) == {"unit_id", "unit_name", *M.MAP_VALUES, *[o for o, _, _ in M.LABELS]}
+        for v in M.MAP_VALUES:
+            assert props[v] == vals[fid][v]
+        for o, _, _ in M.LABELS:
+            assert props[o] == labels[fid][o]
