@@ -41,7 +41,10 @@ def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
     per-row expressions would run on one or two cores; a large input already
     has many splits and is returned unchanged, with no shuffle.  Round-robin
     repartitioning sorts rows first, so a retried task sees the same rows.
+    A streaming input is returned unchanged.
     """
+    if df.isStreaming:
+        return df
     want = slots or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
