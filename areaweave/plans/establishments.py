@@ -69,9 +69,11 @@ def snapshot_row_counts(history: DataFrame) -> DataFrame:
 def establishment_turnover(clean: DataFrame) -> DataFrame:
     """Openings, closures and survivors between consecutive snapshots.
 
-    Each id is reduced to the sorted list of snapshots it appears in (one
-    shuffle on the id); its transitions are then counted against the ordered
-    list of all snapshots, which is tiny and broadcast.
+    Ids are first reduced to distinct (id, snapshot) pairs, so repeated rows of
+    one id never multiply.  Each pair is tagged with the step it starts and the
+    step it ends, using the ordered list of snapshot steps (one row per
+    snapshot, broadcast); a full outer join on (id, step) then tells openings,
+    closures and survivors apart, and a grouped count sums them per step.
     """
     ids = clean.filter(F.col("establishment_id").isNotNull()).select("establishment_id", "snapshot").distinct()
     snaps = ids.select("snapshot").distinct()
