@@ -34,8 +34,6 @@ from areaweave.sources.stages import write_layer, write_stage
 
 log = logging.getLogger("areaweave")
 
-# Archives per broadcast header table; beyond this the line join shuffles.
-MAX_BROADCAST_ARCHIVES = 200_000
 
 
 class NoUsableArchives(RuntimeError):
@@ -97,7 +95,7 @@ class FeaturePipeline:
         n = headers.count()
         if n == 0:
             raise NoUsableArchives("no register archive is usable; refusing to reuse an older history")
-        self._broadcast_headers = n <= MAX_BROADCAST_ARCHIVES
+        self._broadcast_headers = n <= R.MAX_BROADCAST_ARCHIVES
         return headers
 
     @cached_property

@@ -50,6 +50,10 @@ STANDARD_COLUMNS = list(HEADER_ALIASES)
 ACCENTED = "àáâãäåèéêëìíîïòóôõöùúûüýÿñç"
 PLAIN = "aaaaaaeeeeiiiiooooouuuuyync"
 
+# Rows of a one-row-per-archive table that may be broadcast to the line scan;
+# beyond this the join with the lines shuffles instead.
+MAX_BROADCAST_ARCHIVES = 200_000
+
 UTF8_BOM_HEX = "EFBBBF"
 # One CSV field: a double-quoted field (quotes doubled inside) or unquoted text.
 _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -72,6 +76,12 @@ def split_csv_line(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def archive_side(per_archive: DataFrame, limit: int = MAX_BROADCAST_ARCHIVES) -> DataFrame:
+    """A one-row-per-archive table, marked for broadcast only after a count shows
+    it holds at most ``limit`` rows."""
+    return F.broadcast(per_archive) if per_archive.count() <= limit else per_archive
+
+
 # ------------------------------------------------------------------ catalog
 
 def snapshot_from_name(file_name: Column, overrides: dict[str, str] = SNAPSHOT_OVERRIDES,

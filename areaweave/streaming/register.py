@@ -93,7 +93,7 @@ def consolidate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     """
     status = R.archive_status(lines)
     headers = R.header_map(lines, status)
-    parsed = R.parse_lines(lines, F.broadcast(headers))
+    parsed = R.parse_lines(lines, R.archive_side(headers))
     history_rows = R.history_rows(parsed)
     skipped = status.filter(F.col("reason").isNotNull()).select("archive_path", "reason")
     done = status.filter(F.col("reason").isNull()).select("archive_path", "snapshot")
@@ -108,7 +108,7 @@ def ingest_new_archives(spark: SparkSession, lines: DataFrame, store_root: str)
     """
     store = HistoryStore(spark, store_root)
     known = store.stored_archives().unionByName(store.skipped().select("archive_path"))
-    new_lines = lines.join(F.broadcast(known), "archive_path", "left_anti")
+    new_lines = lines.join(R.archive_side(known), "archive_path", "left_anti")
     history_rows, skipped, done = consolidate_lines(new_lines)
     store.write(history_rows, skipped, done)
     return store
