@@ -8,10 +8,10 @@ and reports, rankings and map classes are computed as ordinary DataFrames.
 
 Sub-packages:
 
-* ``functions`` - column expressions: keys, number parsing, planar geometry,
-  UTM projection, text folding and number formatting.
+* ``functions`` - column expressions: zone keys, number parsing, planar
+  geometry and the WGS84/UTM projection.
 * ``operators`` - reusable table operators: spatial join, polygon overlay,
-  polygon validity, statistics and size-checked broadcasting.
+  polygon validity, union centroid, size-checked broadcasting.
 * ``sources`` - raw table readers, register archive decoding and stage tables.
 * ``plans`` - the feature pipeline and one job per report or table.
 * ``streaming`` - incremental and streaming versions of the ingest and count jobs.
