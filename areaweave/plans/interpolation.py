@@ -90,3 +90,29 @@ def interpolation_loss(zones: DataFrame, interpolated: DataFrame) -> DataFrame:
         lost.alias("lost"),
         F.when(F.col("zone_population") == 0, F.lit(None).cast("double"))
         .otherwise(100.0 * lost / F.col("zone_population")).alias("lost_pct"))
+
+
+def unit_incident_history(fragments: DataFrame, incident_matches: DataFrame,
+                          epsilon: float = RATE_EPSILON) -> DataFrame:
+    """Monthly high-impact incidents per unit id, apportioned from zones.
+
+    Incidents are counted per zone key and month of occurrence first (undated
+    reports are left out), so a zone holding most of the reports adds only one
+    row per month.  Each fragment then carries its zone's monthly count: the
+    unit's ``incident_count`` is the zone-area-weighted sum, as for the other
+    counts, and its ``incident_density`` is the fragment-area-weighted mean of
+    the zones' monthly rates per km² over all of the unit's fragments (a zone
+    without incidents that month weighs in with rate 0).
+    """
+    month = F.trunc(F.col("occurred_at").cast("date"), "month")
+    zone_months = (incident_matches.filter(F.col("occurred_at").isNotNull())
+                   .groupBy("zone_id", month.alias("month")).agg(F.count(F.lit(1)).alias("zone_incidents")))
+    frags = fragments.select("unit_id", "zone_id", "zone_area", "fragment_area", "weight")
+    covered = frags.groupBy("unit_id").agg(F.sum("fragment_area").alias("_covered"))
+    rate = F.col("zone_incidents") / (F.col("zone_area") / 1e6 + epsilon)
+    out = frags.join(zone_months, "zone_id").groupBy("unit_id", "month").agg(
+        F.sum(F.col("zone_incidents") * F.col("weight")).alias("incident_count"),
+        F.sum(rate * F.col("fragment_area")).alias("_rate_area"))
+    return (out.join(covered, "unit_id")
+            .select("unit_id", "month", "incident_count",
+                    F.try_divide(F.col("_rate_area"), F.col("_covered")).alias("incident_density")))

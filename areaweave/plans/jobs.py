@@ -275,6 +275,12 @@ def unit_business_history(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(F.col("activity_diversity") * F.col("weight")).alias("activity_diversity"))
 
 
+def unit_incident_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly high-impact incident counts and rates per unit, apportioned from zones."""
+    p = pipeline(spark, source_dir, "history")
+    return I.unit_incident_history(p.fragments, p.incident_matches)
+
+
 def staff_bands_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest-snapshot businesses per unit and staff band, apportioned from zones."""
     p = pipeline(spark, source_dir, "staff")
