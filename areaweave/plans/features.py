@@ -147,3 +147,20 @@ def zone_features(attached: DataFrame, zones: DataFrame, economic: DataFrame,
     return out.select("fid", "zone_id", "zone_code", "zone_area",
                       *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in ZONE_MEASURES],
                       "geometry")
+
+
+def zone_activity_mix(matches: DataFrame, key: str = "zone_id", digits: int = 2) -> DataFrame:
+    """Businesses per zone key and activity sector (the first ``digits`` characters of
+    the activity code), with the sector's share of the zone's coded businesses.
+
+    Rows without an activity code are left out of both counts.  Counts are taken
+    per (zone, sector) with a map-side combine before the zone totals are joined
+    back, so a zone holding most businesses adds only one row per sector.
+    """
+    coded = matches.filter(F.col("activity_code").isNotNull() & F.col("establishment_id").isNotNull())
+    per_sector = coded.groupBy(key, F.substring("activity_code", 1, digits).alias("sector")).agg(
+        F.count(F.lit(1)).alias("business_count"))
+    totals = per_sector.groupBy(key).agg(F.sum("business_count").alias("_zone_total"))
+    return (per_sector.join(totals, key)
+            .select(key, "sector", "business_count",
+                    (F.col("business_count") / F.col("_zone_total")).alias("sector_share")))

@@ -180,6 +180,11 @@ def economic_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline(spark, source_dir, "economic").economic
 
 
+def zone_activity_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-snapshot businesses per zone and two-digit activity sector, with sector shares."""
+    return FT.zone_activity_mix(pipeline(spark, source_dir, "matches").establishment_matches)
+
+
 def economic_features_by_local_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business counts pooled over zones sharing a local zone code."""
     p = pipeline(spark, source_dir, "economic")

@@ -48,3 +48,19 @@ def test_unit_incident_history_sums_to_dated_incidents(p):
               .agg(F.sum(F.col("count") * F.col("weight")).alias("total")).collect())
     for r in direct:
         assert math.isclose(per_unit[r.unit_id], r.total, rel_tol=1e-9)
+
+
+def test_zone_activity_mix_matches_pandas(p):
+    from areaweave.plans import features as FT
+
+    m = p.establishment_matches.select("zone_id", "establishment_id", "activity_code").toPandas()
+    m = m[m.activity_code.notna() & m.establishment_id.notna()].copy()
+    m["sector"] = m.activity_code.str[:2]
+    counts = m.groupby(["zone_id", "sector"]).size()
+    totals = m.groupby("zone_id").size()
+    got = {(r.zone_id, r.sector): (r.business_count, r.sector_share)
+           for r in FT.zone_activity_mix(p.establishment_matches).collect()}
+    assert set(got) == set(counts.index) and len(got) > 0
+    for (z, s), n in counts.items():
+        assert got[(z, s)][0] == n
+        assert math.isclose(got[(z, s)][1], n / totals[z], rel_tol=1e-12)
