@@ -113,7 +113,10 @@ def test_overlay_areas_agree_with_jts(spark, sf001, layers):
         F.col("fid").alias("zfid"), F.col("geometry").alias("zg")), "zg")
     u = V.valid_only(spark.read.parquet(f"{sf001}/unit_polygons.parquet").select(
         F.col("fid").alias("ufid"), F.col("geometry").alias("ug")), "ug")
-    got = {(r.ufid, r.zfid): r.fragment_area for r in overlay_areas(u, z, "ug", "zg").collect()}
+    # Default plan, then a shuffle join on small cells (each pair seen in many cells).
+    runs = [overlay_areas(u, z, "ug", "zg"), overlay_areas(u, z, "ug", "zg", cell_size=150.0, broadcast_limit=0)]
+    results = [[(r.ufid, r.zfid, r.fragment_area) for r in run.collect()] for run in runs]
+
     def ok(g):
         return g is not None and g != "bad" and g.isValid()
 
@@ -124,9 +127,12 @@ def test_overlay_areas_agree_with_jts(spark, sf001, layers):
                 area = a.intersection(b).getArea()
                 if area > 1e-6:
                     expected[(uf, zf)] = area
-    assert set(got) == set(expected)
-    for k, v in expected.items():
-        assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-5), (k, got[k], v)
+    for rows in results:
+        got = {(uf, zf): a for uf, zf, a in rows}
+        assert len(got) == len(rows)
+        assert set(got) == set(expected)
+        for k, v in expected.items():
+            assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-5), (k, got[k], v)
 
 
 def test_union_centroid_agrees_with_jts(spark, sf001, layers):
