@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from areaweave.plans.maps import exact_quantiles
+
 # Official total population of the city, for reconciliation.
 OFFICIAL_POPULATION = 9209944
 
@@ -14,6 +16,8 @@ FEATURE_GROUPS = [
     ("economic", "diversity_density"), ("security", "incident_density"),
 ]
 FEATURES = [f for _, f in FEATURE_GROUPS]
+QUARTILES = [0.25, 0.5, 0.75]
+QUARTILE_NAMES = ["q25", "q50", "q75"]
 
 
 def population_check(units: DataFrame, official: int = OFFICIAL_POPULATION) -> DataFrame:
@@ -42,22 +46,31 @@ def top_units(units: DataFrame, by: str, k: int = 5) -> DataFrame:
 
 
 def describe_features(units: DataFrame, groups: list[tuple[str, str]] = FEATURE_GROUPS) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of each feature, in one pass."""
+    """Count, mean, sample deviation, min, exact quartiles and max of each feature.
+
+    The moments come from one aggregate; the quartiles are exact order-statistic
+    quantiles (see ``maps.exact_quantiles``) over the features in long form.
+    """
     aggs = []
     for _, f in groups:
         c = F.col(f)
         aggs += [F.count(c).alias(f"{f}__n"), F.avg(c).alias(f"{f}__mean"),
                  F.stddev_samp(c).alias(f"{f}__std"), F.min(c).alias(f"{f}__min"),
-                 F.max(c).alias(f"{f}__max"),
-                 F.percentile(c, [0.25, 0.5, 0.75]).alias(f"{f}__q")]
+                 F.max(c).alias(f"{f}__max")]
     row = units.agg(*aggs)
     entries = [F.struct(F.lit(g).alias("feature_group"), F.lit(f).alias("feature"),
                         F.col(f"{f}__n").alias("count"), F.col(f"{f}__mean").alias("mean"),
                         F.col(f"{f}__std").alias("std"), F.col(f"{f}__min").alias("min"),
-                        F.get(F.col(f"{f}__q"), 0).alias("q25"), F.get(F.col(f"{f}__q"), 1).alias("q50"),
-                        F.get(F.col(f"{f}__q"), 2).alias("q75"), F.col(f"{f}__max").alias("max"))
+                        F.col(f"{f}__max").alias("max"))
                for g, f in groups]
-    return row.select(F.inline(F.array(*entries)))
+    moments = row.select(F.inline(F.array(*entries)))
+    values = units.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("layer"), F.col(f).cast("double").alias("value")) for _, f in groups])))
+    q = exact_quantiles(values.filter(F.col("value").isNotNull()), QUARTILES)
+    quartiles = q.groupBy(F.col("layer").alias("feature")).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in zip(QUARTILES, QUARTILE_NAMES)])
+    return moments.join(quartiles, "feature", "left").select(
+        "feature_group", "feature", "count", "mean", "std", "min", *QUARTILE_NAMES, "max")
 
 
 def integrity_audit(df: DataFrame) -> DataFrame:

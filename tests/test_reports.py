@@ -38,7 +38,7 @@ def test_describe(units, frame):
         assert r["count"] == len(s)
         assert close(r["mean"], s.mean()) and close(r["std"], s.std(ddof=1))
         for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
-            assert close(r[name], float(np.quantile(s, q)))
+            assert r[name] == float(s.quantile(q)), (f, name)
 
 
 def test_correlations(units, frame):
