@@ -32,20 +32,3 @@ def geometry_row_bytes(n_vertices: Column, fixed: int = 128) -> Column:
     doubled for the derived edge array."""
     return F.lit(fixed) + F.coalesce(n_vertices, F.lit(0)) * 48
 
-
-def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """Spread ``df`` round-robin over at least ``slots`` partitions (default: the
-    session's default parallelism) when it has fewer, before CPU-heavy row work.
-
-    A small table read from one file has only a split or two, so expensive
-    per-row expressions would run on one or two cores; a large input already
-    has many splits and is returned unchanged, with no shuffle.  Round-robin
-    repartitioning sorts rows first, so a retried task sees the same rows.
-    A streaming input is returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    want = slots or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df

@@ -15,16 +15,13 @@ UNIT_MEASURES = ["population", "dwellings", "dwellings_online", "schooling_x_pop
                  "mean_schooling", "pct_online"]
 
 
-def zone_unit_fragments(units: DataFrame, zones: DataFrame, cell_size: float | None = None,
-                        zone_columns: list[str] | None = None) -> DataFrame:
+def zone_unit_fragments(units: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Every overlapping (unit row, zone row) pair with its shared area and zone-area weight.
 
-    Both inputs must hold valid geometry only.  ``zone_columns`` are extra zone
-    columns carried onto each fragment (for example the zone measures).
+    Both inputs must hold valid geometry only.
     """
-    extra = zone_columns or []
     left = units.select(F.col("fid").alias("unit_fid"), "unit_id", F.col("geometry").alias("_ugeom"))
-    right = zones.select(F.col("fid").alias("zone_fid"), "zone_id", "zone_area", *extra,
+    right = zones.select(F.col("fid").alias("zone_fid"), "zone_id", "zone_area",
                          F.col("geometry").alias("_zgeom"))
     pairs = overlay_areas(left, right, "_ugeom", "_zgeom", cell_size=cell_size)
     return pairs.withColumn("weight", F.col("fragment_area") / (F.col("zone_area") + AREA_EPSILON))

@@ -310,7 +310,7 @@ def zone_unit_fragments(spark: SparkSession, source_dir: str) -> DataFrame:
 def zone_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each census-covered zone's area inside some unit."""
     p = pipeline(spark, source_dir, "fragments")
-    return I.zone_coverage(p.valid_zone_features, p.fragments)
+    return I.zone_coverage(p.valid_zones, p.fragments)
 
 
 def areal_interpolation(spark: SparkSession, source_dir: str) -> DataFrame:

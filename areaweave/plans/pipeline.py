@@ -164,6 +164,11 @@ class FeaturePipeline:
         return self._write(zf, "zone_features")
 
     # -------------------------------------------------------------- overlay and units
+    @cached_property
+    def valid_zones(self) -> DataFrame:
+        """Zones with census data and a valid polygon, which are those that the overlay cuts."""
+        return valid_only(self.zones.join(self.attached.select("fid"), "fid", "left_semi"))
+
     @cached_property
     def valid_zone_features(self) -> DataFrame:
         return valid_only(self.zone_features)
@@ -174,13 +179,13 @@ class FeaturePipeline:
 
     @cached_property
     def fragments(self) -> DataFrame:
-        frags = I.zone_unit_fragments(self.valid_units, self.valid_zone_features, self.cell_size,
-                                      zone_columns=FT.ZONE_MEASURES)
-        return self._write(frags, "fragments")
+        """Which share of each zone lies in which unit; needs neither register nor incidents."""
+        return self._write(I.zone_unit_fragments(self.valid_units, self.valid_zones, self.cell_size), "fragments")
 
     @cached_property
     def interpolated(self) -> DataFrame:
-        return I.areal_interpolation(self.fragments)
+        measures = self.zone_features.select(F.col("fid").alias("zone_fid"), *FT.ZONE_MEASURES)
+        return I.areal_interpolation(self.fragments.join(measures, "zone_fid"))
 
     @cached_property
     def unit_features(self) -> DataFrame:

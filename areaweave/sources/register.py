@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areaweave.functions.parse import parse_number, strip_blanks
-from areaweave.operators.sizing import spread
 
 # Archive names that carry no usable date, mapped to their snapshot month
 # (name without '.zip' and without a copy suffix -> 'YYYY-MM').
@@ -55,8 +54,6 @@ PLAIN = "aaaaaaeeeeiiiiooooouuuuyync"
 MAX_BROADCAST_ARCHIVES = 200_000
 
 UTF8_BOM_HEX = "EFBBBF"
-# One CSV field: a double-quoted field (quotes doubled inside) or unquoted text.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def fold_header(col: Column) -> Column:
@@ -64,16 +61,12 @@ def fold_header(col: Column) -> Column:
     return F.translate(strip_blanks(F.lower(col)), ACCENTED, PLAIN)
 
 
-def split_csv_line(text: Column) -> Column:
-    """Split one CSV line into unquoted fields; empty fields become null."""
-    raw = F.regexp_extract_all(text, F.lit(_CSV_FIELD), 1)
-
-    def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.substr(f, F.lit(2), F.length(f) - 2), '""', '"')
-        v = F.when(f.startswith('"') & (F.length(f) >= 2) & f.endswith('"'), inner).otherwise(f)
-        return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
-
-    return F.transform(raw, unquote)
+def split_csv_line(text: Column, width: int) -> Column:
+    """The first ``width`` fields of one CSV line, unquoted; empty and missing fields are null."""
+    names = [f"f{k}" for k in range(width)]
+    row = F.from_csv(text, ", ".join(f"{name} string" for name in names), {"quote": '"', "escape": '"'})
+    # A one-element array holds the parsed line, so that it is parsed once for all fields.
+    return F.get(F.transform(F.array(row), lambda r: F.array(*(F.nullif(r[name], F.lit("")) for name in names))), 0)
 
 
 def archive_side(per_archive: DataFrame, limit: int = MAX_BROADCAST_ARCHIVES) -> DataFrame:
@@ -137,7 +130,8 @@ def archive_status(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ headers
 
 def _decode(line: Column, utf8: Column) -> Column:
-    return F.when(utf8, F.decode(line, "UTF-8")).otherwise(F.decode(line, "ISO-8859-1"))
+    """The line as text; bytes that are no valid UTF-8 become replacement characters."""
+    return F.when(utf8, F.make_valid_utf8(line.cast("string"))).otherwise(F.decode(line, "ISO-8859-1"))
 
 
 def header_map(lines: DataFrame, status: DataFrame) -> DataFrame:
@@ -152,8 +146,12 @@ def header_map(lines: DataFrame, status: DataFrame) -> DataFrame:
              .select("archive_path", "snapshot", "data_member", "line"))
     utf8 = F.hex(F.substring(F.col("line"), 1, 3)) == UTF8_BOM_HEX
     text = F.regexp_replace(_decode(F.col("line"), utf8), "^\ufeff", "")
-    heads = heads.select("archive_path", "snapshot", "data_member", utf8.alias("utf8"),
-                         split_csv_line(text).alias("headers"))
+    heads = heads.select("archive_path", "snapshot", "data_member", utf8.alias("utf8"), text.alias("text"))
+    # No header line has more fields than this; what a shorter one lacks is cut off again.
+    fields = F.length("text") - F.length(F.replace(F.col("text"), F.lit(","), F.lit(""))) + 1
+    width = heads.agg(F.max(fields)).first()[0] or 1
+    heads = heads.select("archive_path", "snapshot", "data_member", "utf8",
+                         F.slice(split_csv_line(F.col("text"), width), F.lit(1), fields).alias("headers"))
     indexed = F.transform(F.col("headers"), lambda h, i: F.struct(fold_header(h).alias("h"), i.alias("i")))
     cols = {}
     for std, aliases in HEADER_ALIASES.items():
@@ -185,8 +183,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     h = headers.select(F.col("archive_path").alias("_header_path"), "data_member", "snapshot", "utf8",
                        *[f"{s}_pos" for s in STANDARD_COLUMNS])
-    data = spread(lines.filter(F.col("line_number") >= 1)
-                  .select("archive_path", "member_name", "line_number", "line"))
+    data = lines.filter(F.col("line_number") >= 1).select("archive_path", "member_name", "line_number", "line")
+    width = headers.agg(F.max(F.size("headers"))).first()[0] or 1
     joined = data.join(h, (F.col("archive_path") == F.col("_header_path"))
                        & (F.col("member_name") == F.col("data_member")), "inner")
     # Each line is split once.  The split array comes out of a one-element explode, so it is
@@ -194,7 +192,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     # it instead of being pushed into the join with the split expression copied into them.
     positions = [f"{s}_pos" for s in STANDARD_COLUMNS]
     split = joined.select("archive_path", "line_number", "snapshot", *positions,
-                          F.explode(F.array(split_csv_line(_decode(F.col("line"), F.col("utf8")))))
+                          F.explode(F.array(split_csv_line(_decode(F.col("line"), F.col("utf8")), width)))
                           .alias("_fields"))
     parsed = split.select("archive_path", "line_number", "snapshot",
                           *[F.get(F.col("_fields"), F.col(f"{s}_pos")).alias(s) for s in STANDARD_COLUMNS])

@@ -61,19 +61,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file under a temporary name, then rename it into place."""
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file under a temporary name, then rename it to a name not yet taken."""
     fs, p, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
+    if fs.exists(p) or not _rename(fs, tmp, p):
         raise IOError(f"could not move {tmp} to {path}")
 
 
+def _rename(fs, old, new) -> bool:
+    return fs.rename(old, new)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
@@ -87,17 +89,29 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 class VersionedTable:
-    """A table replaced atomically: each version is a new folder and a small
-    pointer file names the current one, so readers never see a half-written table."""
+    """A table replaced atomically: each version is a new folder, and numbered pointer
+    files name the folders in the order of their completion.
+
+    The pointer with the highest number counts.  It appears by one rename and nothing is
+    deleted, so after a stop at any step readers find the old table or the new one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pointer = posixpath.join(self.root, "_CURRENT")
+
+    def _pointer(self, number: int) -> str:
+        return posixpath.join(self.root, f"_CURRENT-{number:09d}")
+
+    def current_number(self) -> int:
+        """The number of the newest pointer, 0 before the first version."""
+        fs, _, jvm = _fs(self.spark, self.root)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(posixpath.join(self.root, "_CURRENT-" + "[0-9]" * 9)))
+        return max((int(f.getPath().getName().rpartition("-")[2]) for f in found or ()), default=0)
 
     def current_path(self) -> str | None:
-        name = read_text(self.spark, self.pointer)
-        return posixpath.join(self.root, name.strip()) if name else None
+        number = self.current_number()
+        return posixpath.join(self.root, read_text(self.spark, self._pointer(number)).strip()) if number else None
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
@@ -106,6 +120,7 @@ class VersionedTable:
     def replace(self, df: DataFrame) -> DataFrame:
         name = f"v-{uuid.uuid4().hex}"
         path = posixpath.join(self.root, name)
+        number = self.current_number()
         df.write.mode("errorifexists").parquet(path)
-        write_text_atomically(self.spark, self.pointer, name)
+        write_new_text(self.spark, self._pointer(number + 1), name)
         return self.spark.read.parquet(path)

@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from areaweave.sources import register as R
-from areaweave.sources.stages import path_exists
+from areaweave.session import new_run_dir
+from areaweave.sources.stages import path_exists, write_stage
 
 STORE_COLUMNS = ["line_number", "establishment_id", "name", "activity_code", "staff_raw", "lat", "lon",
                  "postal_code", "zone_code", "registered", "snapshot", "archive_path"]
@@ -68,10 +69,6 @@ class HistoryStore:
         """Archives recorded as fully written."""
         return self._read(self.done_path, DONE_SCHEMA).select("archive_path", "snapshot")
 
-    def stored_archives(self) -> DataFrame:
-        """Archives that own a partition in the history."""
-        return self._read(self.history_path, STORE_SCHEMA).select("archive_path").distinct()
-
     def write(self, history_rows: DataFrame, skipped: DataFrame, done: DataFrame) -> None:
         """Write (or rewrite) whole archives, their skip reasons and their done records."""
         (history_rows.select(*STORE_COLUMNS).write.mode("overwrite")
@@ -91,8 +88,10 @@ def consolidate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     Returns ``(history_rows, skipped, done)``: the history rows, the unusable
     archives with their reason, and one record per usable archive.
     """
-    status = R.archive_status(lines)
-    headers = R.header_map(lines, status)
+    # One row per archive each, written once and read by all that follows.
+    spark = lines.sparkSession
+    status = write_stage(R.archive_status(lines), new_run_dir(spark, "archive-status"))
+    headers = write_stage(R.header_map(lines, status), new_run_dir(spark, "archive-headers"))
     parsed = R.parse_lines(lines, R.archive_side(headers))
     history_rows = R.history_rows(parsed)
     skipped = status.filter(F.col("reason").isNotNull()).select("archive_path", "reason")
@@ -103,11 +102,12 @@ def consolidate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
 def ingest_new_archives(spark: SparkSession, lines: DataFrame, store_root: str) -> HistoryStore:
     """Add to the store every archive of ``lines`` it does not hold yet.
 
-    Archives already holding a history partition or a skip record are left
-    alone; the rest are consolidated and written in one idempotent write.
+    Archives with a done or skip record are left alone.  The rest are consolidated and
+    written whole, also those of which a stopped run left a part in the history: the done
+    record comes last.
     """
     store = HistoryStore(spark, store_root)
-    known = store.stored_archives().unionByName(store.skipped().select("archive_path"))
+    known = store.done().select("archive_path").unionByName(store.skipped().select("archive_path"))
     new_lines = lines.join(R.archive_side(known), "archive_path", "left_anti")
     history_rows, skipped, done = consolidate_lines(new_lines)
     store.write(history_rows, skipped, done)

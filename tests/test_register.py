@@ -46,9 +46,24 @@ def test_staff_bands_and_zone_codes(spark):
 
 
 def test_csv_fields(spark):
-    # Made-up lines: quoted commas, doubled quotes, empty fields.
-    df = spark.createDataFrame([('a,"b, c",,"say ""hi""",',)], "t string")
-    assert df.select(R.split_csv_line(F.col("t"))).first()[0] == ["a", "b, c", None, 'say "hi"', None]
+    # Made-up lines: quoted commas, doubled quotes, empty fields at both ends, a very long field, a short line.
+    long = "x, " * 17_000
+    lines = {'a,"b, c",,"say ""hi""",': ["a", "b, c", None, 'say "hi"', None],
+             ",a,b,,": [None, "a", "b", None, None],
+             f'1,"{long}",2,3,4': ["1", long, "2", "3", "4"],
+             "a,b": ["a", "b", None, None, None]}
+    df = spark.createDataFrame([(line,) for line in lines], "t string")
+    assert {r.t: r.f for r in df.select("t", R.split_csv_line(F.col("t"), 5).alias("f")).collect()} == lines
+
+
+def test_malformed_utf8_line_keeps_its_fields(spark):
+    # A made-up archive whose second line holds a byte that is no UTF-8.
+    header = b"\xef\xbb\xbfid,nom_estab,latitud,longitud"
+    rows = [("x/denue_09_1122_csv.zip", "d.csv", 9, k, bytearray(line))
+            for k, line in enumerate([header, b"7,caf\xe9,19.4,-99.1"])]
+    lines = spark.createDataFrame(rows, "archive_path string, member_name string, member_bytes long, line_number long, line binary")
+    parsed = R.parse_lines(lines, R.header_map(lines, R.archive_status(lines))).first()
+    assert (parsed.establishment_id, parsed.name, parsed.lat, parsed.lon) == ("7", "caf\ufffd", 19.4, -99.1)
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
