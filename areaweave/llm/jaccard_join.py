@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areaweave.llm.components import connected_components
-from areaweave.llm.tables import lots, stored
+from areaweave.llm.tables import likely_in, lots, stored
 from areaweave.llm.words import WordHashes, shingles
 
 #: Two documents link from this similarity, in per cent.
@@ -174,7 +174,7 @@ def compare_clusters(documents: DataFrame, members: DataFrame, width: int) -> Da
                                                          F.lit(-1).alias("i"), F.lit(-1).alias("j")))).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(
             F.col("cluster").alias("of"), F.least(k, part).alias("i"), F.greatest(k, part).alias("j"))))
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    texts = likely_in(documents.select(F.col("doc_id").alias("id"), "text"), "id", sized.select("doc_id"))
     return (sized.join(texts, sized["doc_id"].eqNullSafe(texts["id"])).select("node", "digest", "text", F.inline(block))
             .groupBy("of", "i", "j").applyInPandas(_block_links(width), "a bigint, b bigint"))
 
