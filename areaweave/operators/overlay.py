@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from areaweave.functions import geometry as G
 from areaweave.operators import planar
-from areaweave.operators.sizing import DEFAULT_BROADCAST_LIMIT
-from areaweave.operators.spatial_join import candidate_polygon_pairs, plan_index, with_bbox
+from areaweave.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_within
+from areaweave.operators.spatial_join import candidate_polygon_pairs, plan_grid, with_bbox
 
 # Intersections at or below this area (m²) are treated as touching, not overlapping.
 MIN_FRAGMENT_AREA = 1e-6
@@ -55,18 +55,22 @@ def overlay_areas(left: DataFrame, right: DataFrame, left_geometry: str = "geome
                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """One row per pair of left and right rows whose polygons share more than ``min_area``.
 
-    Output: the left columns and the right columns (without the geometries,
-    whose names must differ from each other and from all other columns), plus
-    ``fragment_area``.  Both inputs should hold valid polygons only.
+    The first column of each input must be unique and not null.  Output: the left columns
+    and the right columns (without the geometries, whose names must differ from each other
+    and from all other columns), plus ``fragment_area``.  Both inputs should hold valid
+    polygons only.
     """
-    size, right_bytes = plan_index(right, right_geometry, cell_size)
     left_cols = [c for c in left.columns if c != left_geometry]
     right_cols = [c for c in right.columns if c != right_geometry]
-    lp = _edge_columns(with_bbox(left, left_geometry, "_l"), left_geometry, "_le_").drop(left_geometry)
-    rp = _edge_columns(with_bbox(right, right_geometry, "_r"), right_geometry, "_re_").drop(right_geometry)
-    pairs = candidate_polygon_pairs(lp, rp, size, broadcast_right=right_bytes <= broadcast_limit)
+    left_key, right_key = left.columns[0], right.columns[0]
+    lp, rp = with_bbox(left, left_geometry, "_l"), with_bbox(right, right_geometry, "_r")
+    grid = plan_grid(rp, right_geometry, "_r", cell_size)
+    pairs = candidate_polygon_pairs(lp, rp, left_key, right_key, grid, broadcast_limit)
+    left_shapes = _edge_columns(left, left_geometry, "_le_").drop(left_geometry)
+    right_shapes = broadcast_within(_edge_columns(right, right_geometry, "_re_").drop(right_geometry),
+                                    grid.shape_bytes, broadcast_limit)
     area = intersection_area(*[F.col(f"_le_{k}") for k in ("ax", "ay", "bx", "by")],
                              *[F.col(f"_re_{k}") for k in ("ax", "ay", "bx", "by")])
-    return (pairs.withColumn("fragment_area", area)
+    return (pairs.join(left_shapes, left_key).join(right_shapes, right_key).withColumn("fragment_area", area)
             .filter(F.col("fragment_area") > min_area)
             .select(*left_cols, *right_cols, "fragment_area"))

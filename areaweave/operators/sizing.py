@@ -13,22 +13,12 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame, row_bytes: Column) -> int:
-    """Sum of a per-row byte estimate over ``df`` (one small aggregate job)."""
-    total = df.agg(F.sum(row_bytes).alias("b")).first()["b"]
-    return int(total or 0)
-
-
-def broadcast_if_small(df: DataFrame, row_bytes: Column,
-                       limit: int = DEFAULT_BROADCAST_LIMIT) -> tuple[DataFrame, bool]:
-    """Return ``(broadcast(df), True)`` when its estimated size is under ``limit``."""
-    if estimated_bytes(df, row_bytes) <= limit:
-        return F.broadcast(df), True
-    return df, False
+def broadcast_within(df: DataFrame, size: int, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its measured ``size`` in bytes is at most ``limit``."""
+    return F.broadcast(df) if size <= limit else df
 
 
 def geometry_row_bytes(n_vertices: Column, fixed: int = 128) -> Column:
     """Rough in-memory size of a polygon row: fixed overhead plus 16 bytes per vertex,
     doubled for the derived edge array."""
     return F.lit(fixed) + F.coalesce(n_vertices, F.lit(0)) * 48
-

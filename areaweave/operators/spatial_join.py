@@ -8,56 +8,71 @@ need no deduplication.  Polygon-polygon pairs are kept only in the cell that
 holds the lower-left corner of the two boxes' intersection (Dittrich and
 Seeger, 2000), which removes duplicates without a ``distinct``.
 
-The polygon side is broadcast only after an aggregate has shown it is small;
-otherwise both sides shuffle on the cell and adaptive execution splits hot
-cells (one zone may hold a large share of all points).
+Cells carry only a polygon's key and box.  Its edges are fetched by key for the
+candidates that pass the box test, so a large polygon among small ones costs many
+narrow rows but no copies of its shape.  Cells and shapes are each broadcast only
+after an aggregate has shown their real number and size to be small; otherwise
+the joins shuffle and adaptive execution splits hot cells and keys (one zone
+may hold a large share of all points).
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areaweave.functions import geometry as G
-from areaweave.operators.sizing import DEFAULT_BROADCAST_LIMIT, geometry_row_bytes
+from areaweave.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_within, geometry_row_bytes
 
 DEFAULT_CELL_SIZE = 1000.0
-# With cells the size of the median polygon extent a typical polygon touches
-# up to four cells; the size estimate allows for that fan-out.
-_CELLS_PER_POLYGON = 4
+# In-memory size of a broadcast cell row: a key, a box, a cell and the hash entry.
+CELL_ROW_BYTES = 160
 
 
-def with_bbox(df: DataFrame, geometry: str = "geometry", prefix: str = "_b") -> DataFrame:
-    """Add bounding-box columns ``{prefix}xmin`` .. ``{prefix}ymax``."""
-    xmin, ymin, xmax, ymax = G.bounding_box(geometry)
-    return df.withColumns({f"{prefix}xmin": xmin, f"{prefix}ymin": ymin,
-                           f"{prefix}xmax": xmax, f"{prefix}ymax": ymax})
+class Grid(NamedTuple):
+    """The grid of a polygon layer: cell size, size of its cell rows and of its shapes."""
+
+    cell_size: float
+    cell_bytes: int
+    shape_bytes: int
 
 
-def plan_index(polygons: DataFrame, geometry: str = "geometry",
-               cell_size: float | None = None) -> tuple[float, int]:
-    """Choose a cell size (median polygon extent unless given) and estimate the
-    size of the exploded cell table, in one aggregate over the polygon layer."""
+def with_bbox(df: DataFrame, geometry: str = "geometry", prefix: str = "_b", margin: float = 0.0) -> DataFrame:
+    """Add bounding-box columns ``{prefix}xmin`` .. ``{prefix}ymax``, ``margin`` wider on each side."""
     xmin, ymin, xmax, ymax = G.bounding_box(geometry)
-    extent = F.greatest(xmax - xmin, ymax - ymin)
-    row = polygons.agg(
-        F.percentile_approx(extent, 0.5).alias("median_extent"),
-        F.sum(geometry_row_bytes(F.size(G.vertices(geometry)))).alias("bytes"),
-    ).first()
-    size = cell_size
-    if size is None:
-        size = row["median_extent"] if row["median_extent"] and row["median_extent"] > 0 else DEFAULT_CELL_SIZE
-    return float(size), int(row["bytes"] or 0) * _CELLS_PER_POLYGON
+    return df.withColumns({f"{prefix}xmin": xmin - margin, f"{prefix}ymin": ymin - margin,
+                           f"{prefix}xmax": xmax + margin, f"{prefix}ymax": ymax + margin})
+
+
+def _cell_range(prefix: str, axis: str, cell_size: float) -> tuple[Column, Column]:
+    cs = F.lit(float(cell_size))
+    return F.floor(F.col(f"{prefix}{axis}min") / cs), F.floor(F.col(f"{prefix}{axis}max") / cs)
+
+
+def plan_grid(boxed: DataFrame, geometry: str = "geometry", prefix: str = "_b",
+              cell_size: float | None = None) -> Grid:
+    """Choose a cell size (median polygon extent unless given) for a layer with boxes, and
+    count the cells that its boxes touch."""
+    extent = F.greatest(F.col(f"{prefix}xmax") - F.col(f"{prefix}xmin"), F.col(f"{prefix}ymax") - F.col(f"{prefix}ymin"))
+    row = boxed.agg(F.percentile_approx(extent, 0.5).alias("median_extent"),
+                    F.sum(geometry_row_bytes(F.size(G.vertices(geometry)))).alias("bytes")).first()
+    median = row["median_extent"]
+    size = float(cell_size or (median if median and median > 0 else DEFAULT_CELL_SIZE))
+    (x0, x1), (y0, y1) = _cell_range(prefix, "x", size), _cell_range(prefix, "y", size)
+    cells = boxed.agg(F.sum((x1 - x0 + 1) * (y1 - y0 + 1).cast("double"))).first()[0]
+    return Grid(size, int(cells or 0) * CELL_ROW_BYTES, int(row["bytes"] or 0))
 
 
 def explode_cells(df: DataFrame, cell_size: float, prefix: str = "_b") -> DataFrame:
     """One row per polygon and grid cell its bounding box touches (cells ``_cx``, ``_cy``)."""
-    cs = F.lit(float(cell_size))
-    return (df
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col(f"{prefix}xmin") / cs),
-                                                    F.floor(F.col(f"{prefix}xmax") / cs))))
-            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col(f"{prefix}ymin") / cs),
-                                                    F.floor(F.col(f"{prefix}ymax") / cs)))))
+    return (df.withColumn("_cx", F.explode(F.sequence(*_cell_range(prefix, "x", cell_size))))
+            .withColumn("_cy", F.explode(F.sequence(*_cell_range(prefix, "y", cell_size)))))
+
+
+def _box(key: str | Column, prefix: str) -> list:
+    return [key, *[f"{prefix}{side}" for side in ("xmin", "ymin", "xmax", "ymax")]]
 
 
 def join_points_to_polygons(points: DataFrame, polygons: DataFrame, x: str = "x", y: str = "y",
@@ -65,57 +80,57 @@ def join_points_to_polygons(points: DataFrame, polygons: DataFrame, x: str = "x"
                             broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, how: str = "inner") -> DataFrame:
     """Spatial join of points to the polygons that contain them.
 
-    With ``how='inner'`` there is one row per point row and polygon row that
-    contains it: a point on the boundary matches (so a point on a shared edge
-    matches every polygon it touches); a point in no polygon, or with null
-    coordinates, has no row.  Output columns are the point columns followed by
-    the polygon columns other than ``geometry``.  With ``how='left_anti'`` the
-    result is the point rows contained in no polygon.  Polygons with null or
-    empty geometry never match.
+    The first column of ``polygons`` must be unique and not null.  With ``how='inner'``
+    there is one row per point row and polygon row that contains it: a point on the
+    boundary matches (so a point on a shared edge matches every polygon it touches); a
+    point in no polygon, or with null coordinates, has no row.  Output columns are the
+    point columns followed by the polygon columns other than ``geometry``.  With
+    ``how='left_anti'`` the result is the point rows contained in no polygon.  Polygons
+    with null or empty geometry never match.
     """
-    size, est_bytes = plan_index(polygons, geometry, cell_size)
+    key = polygons.columns[0]
     poly_cols = [c for c in polygons.columns if c != geometry]
     # Boxes grow by the boundary tolerance, so points that the predicate counts
     # as on an edge are not lost to the box or cell filters first.
-    tol = G.BOUNDARY_TOLERANCE
-    boxed = with_bbox(polygons, geometry).withColumns({
-        "_bxmin": F.col("_bxmin") - tol, "_bymin": F.col("_bymin") - tol,
-        "_bxmax": F.col("_bxmax") + tol, "_bymax": F.col("_bymax") + tol})
-    cells = explode_cells(boxed.withColumn("_edges", G.edges(geometry)).drop(geometry), size)
-    if est_bytes <= broadcast_limit:
-        cells = F.broadcast(cells)
-    pcx, pcy = cell_of(F.col(x), F.col(y), size)
+    boxed = with_bbox(polygons, geometry, margin=G.BOUNDARY_TOLERANCE)
+    grid = plan_grid(boxed, geometry, cell_size=cell_size)
+    cells = explode_cells(boxed.select(*_box(F.col(key).alias("_key"), "_b")), grid.cell_size)
+    cells = broadcast_within(cells, grid.cell_bytes, broadcast_limit)
+    shapes = polygons.select(F.col(key).alias("_shape"), *[F.col(c).alias(f"_of_{c}") for c in poly_cols],
+                             G.edges(geometry).alias("_edges"))
+    shapes = broadcast_within(shapes, grid.shape_bytes, broadcast_limit)
+    pcx, pcy = cell_of(F.col(x), F.col(y), grid.cell_size)
     nan = F.lit(float("nan"))
     pts = points.withColumns({"_px": F.coalesce(F.col(x), nan), "_py": F.coalesce(F.col(y), nan),
                               "_pcx": pcx, "_pcy": pcy})
-    cond = ((pts["_pcx"] == cells["_cx"]) & (pts["_pcy"] == cells["_cy"])
-            & (pts["_px"] >= cells["_bxmin"]) & (pts["_px"] <= cells["_bxmax"])
-            & (pts["_py"] >= cells["_bymin"]) & (pts["_py"] <= cells["_bymax"])
-            & G.point_in_polygon(pts["_px"], pts["_py"], cells["_edges"]))
-    joined = pts.join(cells, cond, how)
+    near = ((F.col("_pcx") == F.col("_cx")) & (F.col("_pcy") == F.col("_cy"))
+            & F.col("_px").between(F.col("_bxmin"), F.col("_bxmax"))
+            & F.col("_py").between(F.col("_bymin"), F.col("_bymax")))
+    inside = (F.col("_key") == F.col("_shape")) & G.point_in_polygon(F.col("_px"), F.col("_py"), F.col("_edges"))
+    joined = pts.join(cells, near).join(shapes, inside)
     if how == "left_anti":
-        return joined.select(*points.columns)
-    return joined.select(*[pts[c] for c in points.columns], *[cells[c] for c in poly_cols])
+        # Whether a point is inside depends on its place alone, so places stand for rows.
+        taken = joined.select("_px", "_py").distinct()
+        return pts.join(taken, ["_px", "_py"], "left_anti").select(*points.columns)
+    return joined.select(*points.columns, *[F.col(f"_of_{c}").alias(c) for c in poly_cols])
 
 
-def candidate_polygon_pairs(left: DataFrame, right: DataFrame, cell_size: float,
-                            broadcast_right: bool) -> DataFrame:
-    """Pairs of left and right polygon rows whose bounding boxes intersect, each once.
+def candidate_polygon_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, grid: Grid,
+                            broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Keys of the left and right polygons whose bounding boxes intersect, each pair once.
 
-    Both inputs must carry bounding boxes (``_lxmin``.. and ``_rxmin``.. prefixes).
+    Both inputs must carry bounding boxes (``_lxmin``.. and ``_rxmin``.. prefixes) and keys
+    of different names; ``grid`` is that of the right layer.
     """
-    lc = explode_cells(left, cell_size, "_l")
-    rc = explode_cells(right, cell_size, "_r").withColumnsRenamed({"_cx": "_rcx", "_cy": "_rcy"})
-    if broadcast_right:
-        rc = F.broadcast(rc)
-    cs = F.lit(float(cell_size))
-    rx = F.greatest(lc["_lxmin"], rc["_rxmin"])
-    ry = F.greatest(lc["_lymin"], rc["_rymin"])
-    cond = ((lc["_cx"] == rc["_rcx"]) & (lc["_cy"] == rc["_rcy"])
-            & (rx <= F.least(lc["_lxmax"], rc["_rxmax"]))
-            & (ry <= F.least(lc["_lymax"], rc["_rymax"]))
-            & (F.floor(rx / cs) == lc["_cx"]) & (F.floor(ry / cs) == lc["_cy"]))
-    return lc.join(rc, cond, "inner").drop("_cx", "_cy", "_rcx", "_rcy")
+    lc = explode_cells(left.select(*_box(left_key, "_l")), grid.cell_size, "_l")
+    rc = explode_cells(right.select(*_box(right_key, "_r")), grid.cell_size, "_r") \
+        .withColumnsRenamed({"_cx": "_rcx", "_cy": "_rcy"})
+    cs = F.lit(grid.cell_size)
+    rx, ry = F.greatest("_lxmin", "_rxmin"), F.greatest("_lymin", "_rymin")
+    cond = ((F.col("_cx") == F.col("_rcx")) & (F.col("_cy") == F.col("_rcy"))
+            & (rx <= F.least("_lxmax", "_rxmax")) & (ry <= F.least("_lymax", "_rymax"))
+            & (F.floor(rx / cs) == F.col("_cx")) & (F.floor(ry / cs) == F.col("_cy")))
+    return lc.join(broadcast_within(rc, grid.cell_bytes, broadcast_limit), cond).select(left_key, right_key)
 
 
 # Cell number given to points without coordinates; no polygon ever covers it.

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from areaweave.functions import geometry as G
 from areaweave.operators import planar
-from areaweave.operators.sizing import DEFAULT_BROADCAST_LIMIT
-from areaweave.operators.spatial_join import candidate_polygon_pairs, plan_index, with_bbox
+from areaweave.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_within
+from areaweave.operators.spatial_join import candidate_polygon_pairs, plan_grid, with_bbox
 
 _INTERVALS = T.ArrayType(T.StructType([
     T.StructField("e", T.IntegerType()), T.StructField("t0", T.DoubleType()), T.StructField("t1", T.DoubleType())]))
@@ -54,21 +54,23 @@ def union_moments(polygons: DataFrame, id_col: str = "fid", geometry: str = "geo
     ``id_col`` must be unique; it decides which of two identical boundary
     pieces is kept.
     """
-    size, est = plan_index(polygons, geometry, cell_size)
     base = with_bbox(polygons.select(F.col(id_col).alias("_id"), F.col(geometry).alias("_g")), "_g", "_b")
+    grid = plan_grid(base, "_g", cell_size=cell_size)
     origin = base.agg(F.min("_bxmin").alias("ox"), F.min("_bymin").alias("oy")).first()
     ox, oy = float(origin["ox"] or 0.0), float(origin["oy"] or 0.0)
-    edges = base.withColumn("_edges", G.oriented_edges("_g")).drop("_g")
+    edges = base.select("_id", G.oriented_edges("_g").alias("_edges"))
 
-    def side(prefix: str) -> DataFrame:
-        renamed = {"_id": f"{prefix}id", "_bxmin": f"_{prefix}xmin", "_bymin": f"_{prefix}ymin",
-                   "_bxmax": f"_{prefix}xmax", "_bymax": f"_{prefix}ymax"}
-        df = edges.withColumnsRenamed(renamed)
-        return df.withColumns({f"{prefix}{k}": F.col("_edges").getField(k) for k in ("ax", "ay", "bx", "by")}) \
-            .drop("_edges")
+    def boxes(side: str) -> DataFrame:
+        return base.select(F.col("_id").alias(f"{side}id"), *[
+            F.col(f"_b{end}").alias(f"_{side}{end}") for end in ("xmin", "ymin", "xmax", "ymax")])
 
-    pairs = candidate_polygon_pairs(side("l"), side("r"), size, broadcast_right=est <= broadcast_limit)
-    pairs = pairs.filter(F.col("lid") != F.col("rid"))
+    def shapes(side: str) -> DataFrame:
+        rows = edges.select(F.col("_id").alias(f"{side}id"), *[
+            F.col("_edges").getField(k).alias(f"{side}{k}") for k in ("ax", "ay", "bx", "by")])
+        return broadcast_within(rows, grid.shape_bytes, broadcast_limit)
+
+    pairs = candidate_polygon_pairs(boxes("l"), boxes("r"), "lid", "rid", grid, broadcast_limit)
+    pairs = pairs.filter(F.col("lid") != F.col("rid")).join(shapes("l"), "lid").join(shapes("r"), "rid")
     cov = pairs.select(F.col("lid").alias("_id"), F.explode(_covered(
         *[F.col(f"l{k}") for k in ("ax", "ay", "bx", "by")],
         *[F.col(f"r{k}") for k in ("ax", "ay", "bx", "by")],

@@ -53,15 +53,25 @@ def _zone_side(zones: DataFrame, with_code: bool = False) -> DataFrame:
     return zones.select(*cols, "geometry")
 
 
+#: What a match tells of the establishment and its zone; register columns may follow.
+MATCH_COLUMNS = ["archive_path", "line_number", "establishment_id", "activity_code", "zone_fid", "zone_id",
+                 "zone_code", "x", "y"]
+
+
 def establishment_zone_matches(establishments: DataFrame, zones: DataFrame, srid: int = UTM_SRID,
                                cell_size: float | None = None) -> DataFrame:
-    """Each establishment row paired with every zone row containing its projected point."""
+    """Each establishment row paired with every zone row containing its projected point.
+
+    Besides ``MATCH_COLUMNS`` a match carries the row's ``snapshot``, ``staff_band`` and
+    ``declared_code`` (its own zone code), so no report has to join the register again.
+    """
     pts = lonlat_to_utm(
-        establishments.select("archive_path", "line_number", "establishment_id", "activity_code", "lat", "lon"),
+        establishments.select("archive_path", "line_number", "establishment_id", "activity_code", "snapshot",
+                              "staff_band", F.col("zone_code").alias("declared_code"), "lat", "lon"),
         srid, "lon", "lat", "x", "y")
     m = join_points_to_polygons(pts, _zone_side(zones, True), cell_size=cell_size)
-    return m.select("archive_path", "line_number", "establishment_id", "activity_code", "zone_fid",
-                    "zone_id", F.col("zone_match_code").alias("zone_code"), "x", "y")
+    return m.withColumnRenamed("zone_match_code", "zone_code").select(
+        *MATCH_COLUMNS, "snapshot", "staff_band", "declared_code")
 
 
 def incident_zone_matches(incidents: DataFrame, zones: DataFrame, srid: int = UTM_SRID,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areaweave.functions import geometry as G
 from areaweave.operators.overlay import overlay_areas
 from areaweave.plans.features import AREA_EPSILON, RATE_EPSILON
 
@@ -13,6 +14,7 @@ DENSITY_MEASURES = ["business_density", "diversity_density", "incident_density"]
 UNIT_MEASURES = ["population", "dwellings", "dwellings_online", "schooling_x_population", "business_count",
                  "activity_diversity", "business_density", "diversity_density", "incident_density",
                  "mean_schooling", "pct_online"]
+UNIT_COLUMNS = ["fid", "unit_id", "unit_name", "borough", "district", "geometry", *UNIT_MEASURES]
 
 
 def zone_unit_fragments(units: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
@@ -63,7 +65,34 @@ def unit_features(units: DataFrame, interpolated: DataFrame) -> DataFrame:
     out = out.withColumns({"population": round_half_even("population", 0),
                            "mean_schooling": round_half_even("mean_schooling", 2),
                            "pct_online": round_half_even("pct_online", 2)})
-    return out.select("fid", "unit_id", "unit_name", "borough", "district", "geometry", *UNIT_MEASURES)
+    return out.select(*UNIT_COLUMNS)
+
+
+def interpolation_accuracy(units: DataFrame, fragments: DataFrame, zone_features: DataFrame,
+                           business_units: DataFrame, incident_units: DataFrame,
+                           epsilon: float = RATE_EPSILON) -> DataFrame:
+    """Estimates of each unit row from its zones beside what truly lies inside its polygon.
+
+    ``business_units`` and ``incident_units`` hold the ``fid`` of the unit row around each
+    establishment and incident, once for every point.  They are counted before any join.
+    """
+    zones = zone_features.select(F.col("fid").alias("zone_fid"), "business_count", "incident_density")
+    estimates = fragments.join(zones, "zone_fid").groupBy(F.col("unit_fid").alias("fid")).agg(
+        F.sum(F.col("business_count") * F.col("weight")).alias("estimated_businesses"),
+        (F.sum(F.col("incident_density") * F.col("fragment_area")) / F.sum("fragment_area"))
+        .alias("estimated_incident_density"))
+    businesses = business_units.groupBy("fid").agg(F.count(F.lit(1)).alias("businesses"))
+    incidents = incident_units.groupBy("fid").agg(F.count(F.lit(1)).alias("incidents"))
+    actual = F.coalesce("incidents", F.lit(0)) / (F.col("unit_area") / 1e6 + epsilon)
+    return (units.select("fid", "unit_id", G.polygon_area("geometry").alias("unit_area")).join(estimates, "fid")
+            .join(businesses, "fid", "left").join(incidents, "fid", "left")
+            .withColumns({"actual_businesses": F.coalesce("businesses", F.lit(0)).cast("bigint"),
+                          "actual_incident_density": actual})
+            .select("fid", "unit_id", "estimated_businesses", "actual_businesses",
+                    (F.col("estimated_businesses") - F.col("actual_businesses")).alias("business_error"),
+                    "estimated_incident_density", "actual_incident_density",
+                    (F.col("estimated_incident_density") - F.col("actual_incident_density"))
+                    .alias("incident_density_error")))
 
 
 def zone_coverage(zones: DataFrame, fragments: DataFrame) -> DataFrame:

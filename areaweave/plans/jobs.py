@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from areaweave.plans import establishments as E
 from areaweave.plans import features as FT
+from areaweave.plans import history as H
 from areaweave.plans import interpolation as I
 from areaweave.plans import layers as L
 from areaweave.plans import maps as M
 from areaweave.plans import reports as RP
-from areaweave.functions.projection import utm_to_lonlat
+from areaweave.functions.projection import lonlat_to_utm, utm_to_lonlat
+from areaweave.operators.spatial_join import join_points_to_polygons
 from areaweave.operators.union import union_moments
 from areaweave.operators.validity import valid_only
+from areaweave.plans.maintenance import feature_changes
 from areaweave.plans.pipeline import FeaturePipeline
 from areaweave.sources import register as R
 from areaweave.sources import tables as TB
@@ -161,7 +164,7 @@ def load_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def establishment_zone_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest-snapshot establishments placed in the zones that contain them."""
-    return pipeline(spark, source_dir, "matches").establishment_matches
+    return pipeline(spark, source_dir, "matches").establishment_matches.select(*FT.MATCH_COLUMNS)
 
 
 def incident_zone_matches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,12 +225,9 @@ def zone_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def declared_zone_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agreement of declared zone codes with the zones that contain each establishment."""
     p = pipeline(spark, source_dir, "matches")
-    m = p.establishment_matches.select("archive_path", "line_number", "zone_id",
-                                       F.col("zone_code").alias("matched_code"))
-    c = p.latest.select("archive_path", "line_number", F.col("zone_code").alias("declared_code"))
-    j = m.join(c, ["archive_path", "line_number"])
-    out = j.groupBy("zone_id").agg(F.count("*").alias("match_count"),
-                                   F.count_if(F.col("declared_code") == F.col("matched_code")).alias("agree_count"))
+    out = p.establishment_matches.groupBy("zone_id").agg(
+        F.count("*").alias("match_count"),
+        F.count_if(F.col("declared_code") == F.col("zone_code")).alias("agree_count"))
     return out.withColumn("disagree_count", F.col("match_count") - F.col("agree_count"))
 
 
@@ -247,21 +247,19 @@ def incidents_by_month_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ history per zone and unit
 
 def _zone_history(p: FeaturePipeline) -> DataFrame:
-    m = FT.establishment_zone_matches(p.clean, p.zones, p.srid, p.cell_size)
-    m = m.join(p.clean.select("archive_path", "line_number", "snapshot"), ["archive_path", "line_number"])
-    counts = m.groupBy("snapshot", "zone_id").agg(F.count("establishment_id").alias("business_count"),
-                                                  F.count_distinct("activity_code").alias("activity_diversity"))
-    # The snapshot list is small (one date per register download); every zone row
-    # is repeated once per snapshot by exploding that list.
-    snaps = sorted(r[0] for r in p.clean.select("snapshot").distinct().collect())
-    grid = p.zones.select("fid", "zone_id", "zone_area",
-                          F.explode(F.array(*[F.lit(d) for d in snaps]).cast("array<date>")).alias("snapshot"))
-    out = grid.join(counts, ["snapshot", "zone_id"], "left").withColumns({
-        "business_count": F.coalesce("business_count", F.lit(0)).cast("bigint"),
-        "activity_diversity": F.coalesce("activity_diversity", F.lit(0)).cast("bigint")})
-    area = F.col("zone_area") / 1e6
-    return out.select("snapshot", "fid", "zone_id", "business_count", "activity_diversity",
-                      (F.col("business_count") / (area + FT.AREA_EPSILON)).alias("business_density"))
+    matches = FT.establishment_zone_matches(p.clean, p.zones, p.srid, p.cell_size)
+    return H.zone_business_history(matches, p.zones, H.snapshot_dates(p.clean))
+
+
+def establishment_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each establishment was listed, and with which activity, size and zone."""
+    return H.establishment_timeline(pipeline(spark, source_dir, "timeline").clean)
+
+
+def unit_balance_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The balance index of every unit for every register snapshot."""
+    p = pipeline(spark, source_dir, "balance")
+    return H.unit_balance_history(_zone_history(p), p.incident_matches, p.fragments, H.snapshot_dates(p.clean))
 
 
 def zone_business_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,10 +287,7 @@ def unit_incident_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def staff_bands_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest-snapshot businesses per unit and staff band, apportioned from zones."""
     p = pipeline(spark, source_dir, "staff")
-    m = p.establishment_matches.select("archive_path", "line_number", "zone_id")
-    bands = p.latest.select("archive_path", "line_number", "staff_band")
-    per_zone = m.join(bands, ["archive_path", "line_number"]).groupBy("zone_id", "staff_band") \
-        .agg(F.count("*").alias("n"))
+    per_zone = p.establishment_matches.groupBy("zone_id", "staff_band").agg(F.count("*").alias("n"))
     frags = p.fragments.select("unit_id", "zone_id", "weight")
     j = frags.join(per_zone, "zone_id")
     out = j.groupBy("unit_id", "staff_band").agg(F.sum(F.col("n") * F.col("weight")).alias("businesses"))
@@ -318,11 +313,27 @@ def areal_interpolation(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline(spark, source_dir, "interpolation").interpolated
 
 
-def unit_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole feature job: raw tables to one rounded feature row per unit."""
+def unit_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole feature job: raw tables to one rounded feature row per unit.
+
+    With ``out_dir`` all stages are kept there, and a rerun replaces them.
+    """
+    if out_dir:
+        return FeaturePipeline(spark, source_dir, out_dir).run()
     return pipeline(spark, source_dir, "unit-features").run()
 
 
+def interpolation_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated businesses and incident density per unit row beside those located inside it."""
+    p = pipeline(spark, source_dir, "accuracy")
+    units = p.valid_units.select("fid", "geometry")
+    businesses = p.latest.filter(F.col("establishment_id").isNotNull()).select("lon", "lat")
+    incidents = p.incidents.select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
+    inside = [join_points_to_polygons(lonlat_to_utm(points, p.srid), units, cell_size=p.cell_size).select("fid")
+              for points in (businesses, incidents)]
+    return I.interpolation_accuracy(p.valid_units, p.fragments, p.zone_features, *inside)
+
+
 def interpolation_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population in census-covered zones against population reaching units."""
     p = pipeline(spark, source_dir, "interpolation")
@@ -373,6 +384,17 @@ def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     return RP.feature_correlations(_units(spark, source_dir, "report"))
 
 
+def stored_feature_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole summary and quality report on the saved unit feature table."""
+    return RP.feature_table_report(TB.read_table(spark, source_dir, TB.STORED_UNIT_FEATURES))
+
+
+def unit_feature_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a fresh run changes in the saved unit feature table, for review before a merge."""
+    return feature_changes(TB.read_table(spark, source_dir, TB.STORED_UNIT_FEATURES),
+                           pipeline(spark, source_dir, "changes").unit_features)
+
+
 # ------------------------------------------------------------------ maps
 
 def balance_index(spark: SparkSession, source_dir: str) -> DataFrame:

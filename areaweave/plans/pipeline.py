@@ -4,7 +4,9 @@
 that later work shares (zones, census by zone, register history and clean
 register, matches, zone features, fragments and unit features) under its
 output folder, reading them back so that every later plan starts from files.
-Rerunning into the same folder replaces the outputs.
+Rerunning into the same folder replaces the outputs, unless ``reuse`` is set:
+then stages that were completely written before are opened as they are, so reports on a
+finished run read no raw table.
 
 Data flow::
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +33,11 @@ from areaweave.plans import interpolation as I
 from areaweave.plans import layers as L
 from areaweave.sources import register as R
 from areaweave.sources import tables as TB
-from areaweave.sources.stages import write_layer, write_stage
+from areaweave.sources.stages import path_exists, read_stage, with_srid, write_stage
 
 log = logging.getLogger("areaweave")
 
 
-
 class NoUsableArchives(RuntimeError):
     """Raised when no register archive can be consolidated."""
 
@@ -44,12 +46,13 @@ class FeaturePipeline:
     """Stages of the feature job over the five raw tables in ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, srid: int = FT.UTM_SRID,
-                 cell_size: float | None = None):
+                 cell_size: float | None = None, reuse: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.out_dir = out_dir.rstrip("/")
         self.srid = srid
         self.cell_size = cell_size
+        self.reuse = reuse
 
     # -------------------------------------------------------------- helpers
     def raw(self, name: str) -> DataFrame:
@@ -58,15 +61,17 @@ class FeaturePipeline:
     def path(self, stage: str) -> str:
         return posixpath.join(self.out_dir, stage)
 
-    def _write(self, df: DataFrame, stage: str, partition_by: list[str] | None = None) -> DataFrame:
-        return write_stage(df, self.path(stage), partition_by)
+    def _stage(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
+        """The stored stage, built and written first unless it may be reused and is complete."""
+        if self.reuse and path_exists(self.spark, posixpath.join(self.path(name), "_SUCCESS")):
+            return read_stage(self.spark, self.path(name))
+        return write_stage(build(), self.path(name), partition_by)
 
     # -------------------------------------------------------------- zones
     @cached_property
     def _zones_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        zones, rejected = L.load_zones(self.raw(TB.ZONE_POLYGONS))
-        rejected = self._write(rejected, "zones_rejected")
-        return self._write(zones, "zones"), rejected
+        return (self._stage("zones", lambda: L.load_zones(self.raw(TB.ZONE_POLYGONS))[0]),
+                self._stage("zones_rejected", lambda: L.load_zones(self.raw(TB.ZONE_POLYGONS))[1]))
 
     @property
     def zones(self) -> DataFrame:
@@ -78,7 +83,7 @@ class FeaturePipeline:
 
     @cached_property
     def census(self) -> DataFrame:
-        return self._write(L.census_by_zone(self.raw(TB.CENSUS_BLOCKS)), "census_by_zone")
+        return self._stage("census_by_zone", lambda: L.census_by_zone(self.raw(TB.CENSUS_BLOCKS)))
 
     @cached_property
     def units(self) -> DataFrame:
@@ -87,11 +92,11 @@ class FeaturePipeline:
     # -------------------------------------------------------------- register
     @cached_property
     def archive_status(self) -> DataFrame:
-        return self._write(R.archive_status(self.raw(TB.REGISTER_LINES)), "archive_status")
+        return self._stage("archive_status", lambda: R.archive_status(self.raw(TB.REGISTER_LINES)))
 
     @cached_property
     def archive_headers(self) -> DataFrame:
-        headers = self._write(R.header_map(self.raw(TB.REGISTER_LINES), self.archive_status), "archive_headers")
+        headers = self._stage("archive_headers", lambda: R.header_map(self.raw(TB.REGISTER_LINES), self.archive_status))
         n = headers.count()
         if n == 0:
             raise NoUsableArchives("no register archive is usable; refusing to reuse an older history")
@@ -107,7 +112,7 @@ class FeaturePipeline:
 
     @cached_property
     def history(self) -> DataFrame:
-        return self._write(R.history_rows(self.parsed_lines), "register_history", ["snapshot"])
+        return self._stage("register_history", lambda: R.history_rows(self.parsed_lines), ["snapshot"])
 
     @cached_property
     def skipped_archives(self) -> DataFrame:
@@ -115,7 +120,7 @@ class FeaturePipeline:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._write(E.clean_establishments(self.history), "register_clean", ["snapshot"])
+        return self._stage("register_clean", lambda: E.clean_establishments(self.history), ["snapshot"])
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -129,13 +134,13 @@ class FeaturePipeline:
     # -------------------------------------------------------------- matches and features
     @cached_property
     def establishment_matches(self) -> DataFrame:
-        m = FT.establishment_zone_matches(self.latest, self.zones, self.srid, self.cell_size)
-        return self._write(m, "establishment_matches")
+        return self._stage("establishment_matches", lambda: FT.establishment_zone_matches(
+            self.latest, self.zones, self.srid, self.cell_size))
 
     @cached_property
     def incident_matches(self) -> DataFrame:
-        m = FT.incident_zone_matches(self.incidents, self.zones, self.srid, self.cell_size)
-        return self._write(m, "incident_matches")
+        return self._stage("incident_matches", lambda: FT.incident_zone_matches(
+            self.incidents, self.zones, self.srid, self.cell_size))
 
     @cached_property
     def economic(self) -> DataFrame:
@@ -160,8 +165,8 @@ class FeaturePipeline:
 
     @cached_property
     def zone_features(self) -> DataFrame:
-        zf = FT.zone_features(self.attached, self.zones, self.economic, self.security)
-        return self._write(zf, "zone_features")
+        return self._stage("zone_features", lambda: FT.zone_features(
+            self.attached, self.zones, self.economic, self.security))
 
     # -------------------------------------------------------------- overlay and units
     @cached_property
@@ -180,7 +185,8 @@ class FeaturePipeline:
     @cached_property
     def fragments(self) -> DataFrame:
         """Which share of each zone lies in which unit; needs neither register nor incidents."""
-        return self._write(I.zone_unit_fragments(self.valid_units, self.valid_zones, self.cell_size), "fragments")
+        return self._stage("fragments", lambda: I.zone_unit_fragments(
+            self.valid_units, self.valid_zones, self.cell_size))
 
     @cached_property
     def interpolated(self) -> DataFrame:
@@ -189,7 +195,7 @@ class FeaturePipeline:
 
     @cached_property
     def unit_features(self) -> DataFrame:
-        uf = write_layer(I.unit_features(self.units, self.interpolated), self.path("unit_features"), self.srid)
+        uf = self._stage("unit_features", lambda: with_srid(I.unit_features(self.units, self.interpolated), self.srid))
         total = uf.agg(F.sum("population")).first()[0]
         log.info("total unit population: %s", total)
         return uf

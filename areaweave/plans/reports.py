@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from areaweave.plans.interpolation import UNIT_COLUMNS
 from areaweave.plans.maps import exact_quantiles
 
 # Official total population of the city, for reconciliation.
@@ -119,3 +120,48 @@ def feature_correlations(units: DataFrame, features: list[str] = FEATURES) -> Da
         "feature_a string, feature_b string, ka string, kb string")
     keyed = stats.withColumnsRenamed({"feature_a": "ka", "feature_b": "kb"})
     return grid.join(F.broadcast(keyed), ["ka", "kb"], "left").select("feature_a", "feature_b", "correlation")
+
+
+def _measures(report: DataFrame, name: str, *key: str) -> DataFrame:
+    """A report in long form: one row for each of its rows and numeric columns."""
+    numbers = [f.name for f in report.schema.fields
+               if f.name not in (*key, "fid") and f.dataType.typeName() in ("double", "long", "integer")]
+    unit = [F.col(c) if c in report.columns else F.lit(None).cast(kind).alias(c)
+            for c, kind in (("fid", "bigint"), ("unit_name", "string"))]
+    item = F.concat_ws("|", *[F.col(k).cast("string") for k in key])
+    rows = report.select(item.alias("item"), *unit, F.inline(F.array(*[
+        F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in numbers])))
+    return rows.select(F.lit(name).alias("report"), "item", "measure", "fid", "unit_name",
+                       F.nullif("value", F.lit(float("nan"))).alias("value"))
+
+
+def feature_table_report(saved: DataFrame) -> DataFrame:
+    """Every summary and quality report on a saved unit feature table, in one long table.
+
+    Raises when the table lacks a column of the unit features.  NaN counts as unknown; so do
+    infinite values, except in the integrity audit, which counts them by themselves.
+    """
+    missing = [c for c in UNIT_COLUMNS if c not in saved.columns]
+    if missing:
+        raise ValueError(f"the saved feature table lacks {', '.join(missing)}")
+    doubles = [f.name for f in saved.schema.fields if f.name in UNIT_COLUMNS and f.dataType.typeName() == "double"]
+
+    def without(*odd: float) -> DataFrame:
+        return saved.select(*UNIT_COLUMNS).withColumns({c: F.when(~F.col(c).isin(*odd), F.col(c)) for c in doubles})
+
+    nan, infinity = float("nan"), float("inf")
+    units = without(nan, infinity, -infinity)
+    parts = [
+        _measures(population_check(units), "population_check"),
+        _measures(business_summary(units), "business_summary"),
+        _measures(describe_features(units), "describe_features", "feature"),
+        _measures(integrity_audit(without(nan)), "integrity_audit", "column"),
+        _measures(feature_correlations(units), "feature_correlations", "feature_a", "feature_b"),
+        _measures(top_units(units, "population"), "top_units_by_population", "rank"),
+        _measures(top_units(units, "business_count"), "top_units_by_businesses", "rank"),
+        _measures(top_units(units, "incident_density"), "top_units_by_incident_density", "rank"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

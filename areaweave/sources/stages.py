@@ -39,17 +39,6 @@ def srid_of(df: DataFrame, geometry: str = "geometry") -> int | None:
     return df.schema[geometry].metadata.get(SRID_KEY)
 
 
-def write_layer(df: DataFrame, path: str, srid: int, geometry: str = "geometry") -> DataFrame:
-    """Store a polygon layer with its coordinate system."""
-    return write_stage(with_srid(df, srid, geometry), path)
-
-
-def read_layer(spark: SparkSession, path: str, geometry: str = "geometry") -> tuple[DataFrame, int | None]:
-    """Reload a stored layer and its coordinate system."""
-    df = spark.read.parquet(path)
-    return df, srid_of(df, geometry)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

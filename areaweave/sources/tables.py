@@ -11,6 +11,8 @@ UNIT_POLYGONS = "unit_polygons"
 CENSUS_BLOCKS = "census_blocks"
 REGISTER_LINES = "register_lines"
 INCIDENT_REPORTS = "incident_reports"
+# The unit feature table that an earlier run saved.
+STORED_UNIT_FEATURES = "stored_unit_features"
 
 RAW_TABLES = (ZONE_POLYGONS, UNIT_POLYGONS, CENSUS_BLOCKS, REGISTER_LINES, INCIDENT_REPORTS)
 

@@ -4,15 +4,18 @@ against hand-worked shapes and against JTS on the sf0.01 layers."""
 from __future__ import annotations
 
 import math
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from areaweave.functions import geometry as G
 from areaweave.functions.projection import lonlat_to_utm, utm_to_lonlat
+from areaweave.operators import planar
 from areaweave.operators import validity as V
 from areaweave.operators.overlay import overlay_areas
-from areaweave.operators.spatial_join import join_points_to_polygons
+from areaweave.operators.spatial_join import join_points_to_polygons, plan_grid, with_bbox
 from areaweave.operators.union import union_moments
 from areaweave.plans import jobs
 from tests.jts import Jts
@@ -158,3 +161,28 @@ def test_projection_fixture_points_and_round_trip(spark):
     back = utm_to_lonlat(lonlat_to_utm(df, 32614).select("x", "y"), 32614).collect()
     for r, (lon, lat, _, _) in zip(back, pts):
         assert abs(r.lon - lon) < 1e-9 and abs(r.lat - lat) < 1e-9
+
+
+def test_one_huge_polygon_among_small_ones(spark):
+    """The huge one costs a row for each of its cells, which the plan must count, but no copy of its edges."""
+    small = [(k, [[square(10 * k, 0, 10 * k + 10, 10)]]) for k in range(100)]
+    polys = spark.createDataFrame(small + [(100, [[square(-1000, -1000, 4000, 4000)]])], f"pid long, geometry {GEOM}")
+    assert plan_grid(with_bbox(polys)).cell_bytes > 250_000 * 100
+    pts = spark.createDataFrame([(k, 10.0 * k + 5, 5.0) for k in range(100)], "id long, x double, y double")
+    for limit in (0, 1 << 30):
+        got = join_points_to_polygons(pts, polys, broadcast_limit=limit)
+        assert sorted((r.id, r.pid) for r in got.collect()) == sorted([(k, k) for k in range(100)] + [(k, 100) for k in range(100)])
+
+
+def test_validity_of_a_very_detailed_ring():
+    """50,000 vertices on a circle are valid; swapping two distant ones makes the ring cross itself."""
+    turn = np.linspace(0, 2 * np.pi, 50_001)[:-1]
+    ring = np.column_stack((np.cos(turn), np.sin(turn))) * 1e5
+    crossed = ring.copy()
+    crossed[[100, 30_000]] = ring[[30_000, 100]]
+    for points, problem in ((ring, None), (crossed, "invalid")):
+        x, y = np.append(points, points[:1], axis=0).T
+        tracemalloc.start()
+        assert planar.polygon_problem(x, y, np.array([50_001]), np.array([1])) == problem
+        assert tracemalloc.get_traced_memory()[1] < 1e9
+        tracemalloc.stop()

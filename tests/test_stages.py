@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from areaweave.plans import jobs
+from areaweave.plans import reports as RP
 from areaweave.plans.maintenance import upsert_table
+from areaweave.plans.pipeline import FeaturePipeline
 from areaweave.session import new_run_dir
 from areaweave.sources import stages
+from areaweave.sources.stages import srid_of
 from areaweave.streaming.register import ingest_new_archives
 
 
@@ -45,3 +49,15 @@ def test_half_written_archive_is_written_again(spark):
         store = ingest_new_archives(spark, lines, root)
         assert sorted(map(tuple, store.history().collect())) == sorted(map(tuple, whole.history().collect()))
         assert store.done().count() == 2
+
+
+def test_a_finished_run_is_opened_without_its_raw_tables(spark, sf0001, tmp_path):
+    """A second pipeline on the folder reads the stored stages; without ``reuse`` it replaces them."""
+    out = str(tmp_path / "run")
+    first = jobs.unit_features(spark, sf0001, out).drop("geometry").collect()
+    opened = FeaturePipeline(spark, str(tmp_path / "no-raw-tables"), out, reuse=True)
+    assert sorted(opened.unit_features.drop("geometry").collect(), key=str) == sorted(first, key=str)
+    assert srid_of(opened.unit_features) == opened.srid
+    assert RP.population_check(opened.unit_features).first().total_population > 0
+    again = jobs.unit_features(spark, sf0001, out)
+    assert {r.fid for r in again.collect()} == {r.fid for r in first}
