@@ -10,12 +10,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaweave.llm import (decontamination, fingerprints, jaccard_join, pieces, pseudonyms, quality, repeated_passages,
-                           secret_scan, sharding, url_filter)
+from areaweave.llm import (decontamination, fingerprints, jaccard_join, lexical_search, pieces, pseudonyms, quality,
+                           repeated_passages, secret_scan, sharding, token_alignment, url_filter, word_merges)
 from areaweave.sources.tables import read_table
 
-#: The vocabulary file in the folder that TOKENIZER_DIR names.
+#: Vocabulary files in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 #: Session setting with the secret that decides the pseudonyms.
 PSEUDONYM_KEY = "spark.areaweave.pseudonymKey"
 URL_RULES = [
@@ -27,8 +29,12 @@ URL_RULES = [
 ]
 
 
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return vocabulary_file(PIECE_MODEL, folder)
 
 
 def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +78,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.digest_pieces(read_table(spark, folder, "documents"), piece_model())
+
+
+def document_words(spark: SparkSession, folder: str) -> DataFrame:
+    return word_merges.digest_words(read_table(spark, folder, "documents"), vocabulary_file(WORD_VOCABULARY))
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return token_alignment.link_statistics(read_table(spark, folder, "documents"), vocabulary_file(BYTE_VOCABULARY), piece_model())
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every item of the benchmark."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
