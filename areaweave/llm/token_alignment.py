@@ -32,9 +32,9 @@ from areaweave.llm.tables import lots, stored
 from areaweave.llm.word_merges import WHITE_SPACE
 
 #: Links of texts that share one list of distinct pairs; a longer text has a block of its own.
-BLOCK_LINKS = 4_000_000
-#: Characters of text whose ids are remembered by a Python worker; a full memory is emptied.
-REMEMBERED_CHARACTERS = 8_000_000
+BLOCK_LINKS = 2_000_000
+#: Characters, and segments, of text whose ids a Python worker remembers; a full memory is emptied.
+REMEMBERED_CHARACTERS, REMEMBERED_SEGMENTS = 4_000_000, 400_000
 
 
 class ByteCodec:
@@ -80,6 +80,7 @@ class TokenPair:
     def __init__(self, vocabulary: str, model: bytes):
         self.a, self.b = ByteCodec(vocabulary), PieceCodec(model)
         self.lengths = [np.array([len(s) for s in codec.surface]) for codec in (self.a, self.b)]
+        self.seen = 0
         self.lossless = {bytes([b]) for b in range(256)}.issubset(self.b.surface)
         # Each id as text with what may follow it: another token, the other side or the next group, the end.
         self.written = [str(i) + end for codec, ends in ((self.a, ",|"), (self.b, (",", ";", "")))
@@ -89,6 +90,10 @@ class TokenPair:
         """Ids by A of a space and each text, and by B of the text; none for texts that either does not keep byte by byte."""
         found_a = self.a.encode([" " + text for text in texts])
         found_b = []
+        self.seen += sum(map(len, texts))
+        if len(self.b.known) > REMEMBERED_SEGMENTS or self.seen > REMEMBERED_SEGMENTS * 200:
+            self.b.known.clear()
+            self.seen = 0
         for k, (text, (ids, replaced)) in enumerate(zip(texts, self.b.encode(list(texts)))):
             # Only the space in front was put in, so the pieces are the text. Else they are compared with it.
             same = len(replaced) == 1 and replaced[0].tolist() == [0, 1, 0, 0] and self.lossless

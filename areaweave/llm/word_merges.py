@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -25,8 +27,8 @@ from areaweave.llm.tables import lots
 
 #: Characters of text whose ids are remembered by a Python worker; a full memory is emptied.
 REMEMBERED_CHARACTERS = 12_000_000
-#: New characters of text that are merged together at most.
-LEARNED_TOGETHER = 4_000_000
+#: New parts of texts that are merged together at most.
+LEARNED_TOGETHER = 500_000
 #: Pairs at fewer places are merged one by one.
 FEW_PLACES = 24
 MERGED_AWAY = -1
@@ -144,8 +146,8 @@ class WordCodec:
         for character in filter(lambda token: len(token) == 1, self.ids):
             self.first_symbols[ord(character)] = self.ids[character]
             self.last_symbols[ord(character)] = self.ids[character + self.word_end]
-        self.known_words: dict[str, bytes] = {}
-        self.known_parts = dict(self.added)
+        self.numbers = {i: str(i) for i in self.tokens}
+        self.known = dict(self.added)
         self.remembered = 0
 
     def words(self, text: str) -> list[tuple[str, tuple[int, int]]]:
@@ -171,35 +173,41 @@ class WordCodec:
         ends = np.cumsum([len(part) + 1 for part in normal.split(" ")])
         found = self.words(normal)
         words = [word for word, _ in found]
-        known = self.known_words
-        new = list(set(words).difference(known))
-        known.update(zip(new, self.merges.merge(self._symbols(new))))
+        distinct = list(set(words))
+        merged = dict(zip(distinct, self.merges.merge(self._symbols(distinct))))
         bounds = np.searchsorted([at for _, (at, _) in found], ends).tolist()
-        ids = list(map(known.__getitem__, words))
-        self.known_parts.update((part, ids[a] if b - a == 1 else b"".join(ids[a:b]))
-                                for part, a, b in zip(parts, [0, *bounds[:-1]], bounds, strict=True))
-        self.remembered += sum(map(len, new)) + len(normal)
-
-    def prepare(self, texts: Iterable[str]) -> None:
-        """Learn the parts of many texts together, which costs less than learning them text by text."""
-        new: set[str] = set()
+        ids = list(map(merged.__getitem__, words))
+        self.known.update((part, ids[a] if b - a == 1 else b"".join(ids[a:b]))
+                          for part, a, b in zip(parts, [0, *bounds[:-1]], bounds, strict=True))
+        self.remembered += len(normal)
+
+    @contextmanager
+    def prepared(self, texts: Iterable[str]) -> Iterator[None]:
+        """Learn the parts of many texts together, which costs less than learning them text by text.
+
+        Afterwards the parts that occurred only once are forgotten, as most of them will not come again.
+        """
+        times: Counter[str] = Counter()
         for text in texts:
-            new.update(set(self._parts(text)).difference(self.known_parts))
-            if len(new) * 8 > LEARNED_TOGETHER:
-                self._learn(list(new))
-                new.clear()
-        if new:
-            self._learn(list(new))
+            times.update(self._parts(text))
+        new = list(set(times).difference(self.known))
+        for start in range(0, len(new), LEARNED_TOGETHER):
+            self._learn(new[start:start + LEARNED_TOGETHER])
+        yield
+        for part in new:
+            if times[part] == 1 and self.known.pop(part, None) is not None:
+                self.remembered -= len(part) + 1
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. Words hold no white space, so no merge crosses any."""
-        if self.remembered > REMEMBERED_CHARACTERS:
-            self.known_words, self.known_parts, self.remembered = {}, dict(self.added), 0
         parts = [self._parts(text) for text in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self.known_parts))
+        new = list(set(chain.from_iterable(parts)).difference(self.known))
         if new:
             self._learn(new)
-        return [np.frombuffer(b"".join(map(self.known_parts.__getitem__, found)), dtype=np.int32) for found in parts]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32) for found in parts]
+        if self.remembered > REMEMBERED_CHARACTERS:
+            self.known, self.remembered = dict(self.added), 0
+        return ids
 
     def decode(self, ids: Sequence[int]) -> str:
         """The tokens of the ids with a space between them, as the vocabulary names no other way."""
@@ -232,9 +240,8 @@ def digest_words(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     in decimal with a space between them, and of the decoded text."""
     def columns(codec: WordCodec, ids: list[np.ndarray]) -> list[pa.Array]:
         lists = [i.tolist() for i in ids]
-        numbers = {i: str(i) for i in codec.tokens}
         sha256 = lambda texts: pa.array([hashlib.sha256(x.encode()).hexdigest() for x in texts], pa.string())
-        return [pa.array(map(len, lists), pa.int64()), sha256(" ".join(map(numbers.__getitem__, i)) for i in lists),
+        return [pa.array(map(len, lists), pa.int64()), sha256(" ".join(map(codec.numbers.__getitem__, i)) for i in lists),
                 sha256(map(codec.decode, lists))]
 
     return _over_texts(documents, vocabulary_path, columns, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
@@ -248,10 +255,10 @@ def _over_texts(documents: DataFrame, vocabulary_path: str, columns: Callable[..
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(vocabulary)
         for whole in batches:
-            codec.prepare(text.as_py() or "" for text in whole.column(1))
-            for batch, raw in lots([whole]):
-                made = columns(codec, codec.encode([text.decode("utf-8", "replace") for text in raw]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=[str(k) for k in range(1 + len(made))])
+            with codec.prepared(text.as_py() or "" for text in whole.column(1)):
+                for batch, raw in lots([whole]):
+                    made = columns(codec, codec.encode([text.decode("utf-8", "replace") for text in raw]))
+                    yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=[str(k) for k in range(1 + len(made))])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {schema}")

@@ -35,8 +35,9 @@ def test_words_equal_the_library(monkeypatch, few):
     monkeypatch.setattr(word_merges, "FEW_PLACES", few)  # all pairs in bulk, or all one by one
     library, codec = Tokenizer.from_str(words_vocabulary()), word_merges.WordCodec(words_vocabulary())
     texts = [text or "" for _, text in rows()]
-    codec.prepare(texts[::2])
-    for text, ids in zip(texts, codec.encode(texts)):
+    with codec.prepared(texts[::2]):
+        found = codec.encode(texts)
+    for text, ids in zip(texts, found):
         expected = library.encode(text, add_special_tokens=False).ids
         assert ids.tolist() == expected, text[:50]
         assert codec.decode(expected) == library.decode(expected, skip_special_tokens=False)
@@ -90,7 +91,7 @@ def brute_groups(text: str | None, byte_level: Tokenizer, pieces: SentencePieceP
     return groups
 
 
-@pytest.mark.parametrize("block_links", [1, 4_000_000])
+@pytest.mark.parametrize("block_links", [1, 2_000_000])
 def test_aligned_tokens_and_their_links(spark, monkeypatch, block_links):
     monkeypatch.setattr(token_alignment, "BLOCK_LINKS", block_links)
     paths = queries.vocabulary_file(queries.BYTE_VOCABULARY), queries.piece_model()
