@@ -25,81 +25,55 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from areaweave.llm.pieces import PieceCodec
+from areaweave.llm.pieces import SPACE
 from areaweave.llm.tables import lots, stored
 from areaweave.llm.word_merges import WHITE_SPACE
 
 #: Links of texts that share one list of distinct pairs; a longer text has a block of its own.
 BLOCK_LINKS = 2_000_000
-#: Characters, and segments, of text whose ids a Python worker remembers; a full memory is emptied.
-REMEMBERED_CHARACTERS, REMEMBERED_SEGMENTS = 4_000_000, 400_000
+#: Characters of text parts whose groups a Python worker remembers; a full memory is emptied.
+REMEMBERED_CHARACTERS = 4_000_000
 
 
-class ByteCodec:
-    """Ids of a byte-level vocabulary given as its JSON text, and the bytes of its tokens."""
-
-    #: The splitting rule of these vocabularies never joins what this pattern parts.
-    SEGMENTS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
+class TokenPair:
+    """The two tokenizers: a byte-level vocabulary (A, its JSON text) and a SentencePiece model that puts a space in front (B)."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, model: bytes):
         spec = json.loads(vocabulary)
         if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError("only byte-level vocabularies without normalisation are supported")
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.library = Tokenizer.from_str(vocabulary)
-        self.library.encode_special_tokens = True
+        self.a = Tokenizer.from_str(vocabulary)
+        self.a.encode_special_tokens = True
+        self.b = SentencePieceProcessor(model_proto=model)
         # Bytes that print in Latin-1 stand for themselves, the others for the characters from 256 on.
         printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in printed]
         byte_of = {chr(b): b for b in printed} | {chr(256 + k): b for k, b in enumerate(others)}
-        self.surface = [b""] * self.library.get_vocab_size()
+        a_bytes = [b""] * self.a.get_vocab_size()
         for token, i in spec["model"]["vocab"].items():
-            self.surface[i] = bytes(map(byte_of.__getitem__, token))
-        if not {bytes([b]) for b in range(256)}.issubset(self.surface):
+            a_bytes[i] = bytes(map(byte_of.__getitem__, token))
+        if not {bytes([b]) for b in range(256)}.issubset(a_bytes):
             raise ValueError("a token for each byte is needed, so that no text is changed")
-        self.known: dict[str, bytes] = {}
-        self.remembered = 0
-
-    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """The ids of each text; strings of special tokens are ordinary text."""
-        if self.remembered > REMEMBERED_CHARACTERS:
-            self.known, self.remembered = {}, 0
-        parts = [self.SEGMENTS.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self.known))
-        self.remembered += sum(map(len, new))
-        self.known.update((part, np.array(found.ids, dtype=np.int32).tobytes())
-                          for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32) for found in parts]
-
-
-class TokenPair:
-    """The two tokenizers: a byte-level vocabulary (A) and a SentencePiece model that puts a space in front (B)."""
-
-    def __init__(self, vocabulary: str, model: bytes):
-        self.a, self.b = ByteCodec(vocabulary), PieceCodec(model)
-        self.lengths = [np.array([len(s) for s in codec.surface]) for codec in (self.a, self.b)]
-        self.seen = 0
-        self.lossless = {bytes([b]) for b in range(256)}.issubset(self.b.surface)
+        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
+                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        if any(b" " in piece.lstrip(b" ") for piece in self.b_bytes):
+            raise ValueError("only models whose pieces have no space after another character are supported")
+        self.lengths = [np.array(list(map(len, surface))) for surface in (a_bytes, self.b_bytes)]
         # Each id as text with what may follow it: another token, the other side or the next group, the end.
-        self.written = [str(i) + end for codec, ends in ((self.a, ",|"), (self.b, (",", ";", "")))
-                        for i in range(len(codec.surface)) for end in ends]
-
-    def encode(self, texts: Sequence[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids by A of a space and each text, and by B of the text; none for texts that either does not keep byte by byte."""
-        found_a = self.a.encode([" " + text for text in texts])
-        found_b = []
-        self.seen += sum(map(len, texts))
-        if len(self.b.known) > REMEMBERED_SEGMENTS or self.seen > REMEMBERED_SEGMENTS * 200:
-            self.b.known.clear()
-            self.seen = 0
-        for k, (text, (ids, replaced)) in enumerate(zip(texts, self.b.encode(list(texts)))):
-            # Only the space in front was put in, so the pieces are the text. Else they are compared with it.
-            same = len(replaced) == 1 and replaced[0].tolist() == [0, 1, 0, 0] and self.lossless
-            if not text or not (same or b"".join(map(self.b.surface.__getitem__, ids.tolist())) == b" " + text.encode()):
-                found_a[k] = ids = np.zeros(0, np.int32)
-            found_b.append(ids)
+        self.written = [str(i) + end for surface, ends in ((a_bytes, ",|"), (self.b_bytes, (",", ";", "")))
+                        for i in range(len(surface)) for end in ends]
+
+    def encode(self, texts: Sequence[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids by A of a space and each text, and by B of the text; none for texts that B does not keep byte by byte."""
+        found_a = [found.ids for found in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+        found_b = self.b.encode(list(texts), num_threads=1)
+        for k, text in enumerate(texts):
+            if not text or b"".join(map(self.b_bytes.__getitem__, found_b[k])) != b" " + text.encode():
+                found_a[k] = found_b[k] = []
         return found_a, found_b
 
 
@@ -140,11 +114,11 @@ def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, known: np.ndarray) -> np
     return np.sort(np.concatenate(cuts))
 
 
-def align(pair: TokenPair, found_a: list[np.ndarray], found_b: list[np.ndarray]) -> Alignment:
+def align(pair: TokenPair, found_a: list[list[int]], found_b: list[list[int]]) -> Alignment:
     """Align the tokens of several texts at once; a text's end is a cut by itself."""
-    a, b = np.concatenate(found_a), np.concatenate(found_b)
+    a, b = (np.fromiter(chain.from_iterable(found), np.int64) for found in (found_a, found_b))
     a_ends, b_ends = np.cumsum(pair.lengths[0][a]), np.cumsum(pair.lengths[1][b])
-    ends = np.cumsum([len(ids) for ids in found_a if len(ids)], dtype=np.int64) - 1
+    ends = np.cumsum([len(ids) for ids in found_a if ids], dtype=np.int64) - 1
     a_last = shared_cuts(a_ends, b_ends, ends) if len(ends) else ends
     return Alignment(a, b, a_last, np.searchsorted(b_ends, a_ends[a_last]))
 
@@ -161,10 +135,68 @@ def written_groups(pair: TokenPair, found: Alignment, text_ends: np.ndarray) ->
     return list(map(pair.written.__getitem__, order.tolist())), found.a_last[text_ends] + found.b_last[text_ends] + 2
 
 
+class Part(NamedTuple):
+    """What a part of a text adds to it; without groups, a tokenizer changes the part."""
+
+    groups: str
+    links: bytes
+    n_a: int
+    n_b: int
+
+
+class PartMemory:
+    """Groups of the parts of texts, each distinct part aligned once.
+
+    A part begins with a space after another character. No token of either side crosses such a place, so
+    every part ends at a shared cut.
+    """
+
+    PARTS = re.compile(f"(?s)(?<=[^{WHITE_SPACE}])(?= .)")
+    #: Other texts can be cut at every space.
+    UNEVEN = re.compile(f"(?:\\A|[{WHITE_SPACE}]) | \\Z")
+
+    def __init__(self, pair: TokenPair):
+        self.pair = pair
+        self.known: dict[str, Part] = {}
+        self.remembered = 0
+
+    def parts(self, text: str) -> list[str]:
+        """The parts of the text with a space in front, each without its first space."""
+        return [part[1:] for part in self.PARTS.split(" " + text)] if self.UNEVEN.search(text) else text.split(" ")
+
+    def of(self, texts: list[str]) -> list[list[Part]]:
+        """The parts of each text; none for a text that a tokenizer changes."""
+        if self.remembered > REMEMBERED_CHARACTERS:
+            self.known, self.remembered = {}, 0
+        cut = [self.parts(text) for text in texts]
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        self.remembered += sum(map(len, new))
+        self.known.update(zip(new, self._align(new)))
+        found = [list(map(self.known.__getitem__, parts)) for parts in cut]
+        return [[] if any(not part.links for part in parts) else parts for parts in found]
+
+    def _align(self, texts: list[str]) -> Iterator[Part]:
+        found_a, found_b = self.pair.encode(texts)
+        found = align(self.pair, found_a, found_b)
+        sizes = _groups_of_each(found, found_a)
+        written, ends = written_groups(self.pair, found, np.cumsum(sizes)[sizes > 0] - 1)
+        links = (found.a[found.a_last] << 32 | found.b[found.b_last]).tobytes()
+        start = link = 0
+        each_end = iter(ends.tolist())
+        for a, b, size in zip(found_a, found_b, sizes.tolist()):
+            end = next(each_end) if size else start
+            yield Part("".join(written[start:end]), links[link:link + 8 * size], len(a), len(b))
+            start, link = end, link + 8 * size
+
+
+def _groups_of_each(found: Alignment, found_a: list[list[int]]) -> np.ndarray:
+    return np.diff(np.searchsorted(found.a_last, np.cumsum([len(ids) for ids in found_a])), prepend=0)
+
+
 @lru_cache(maxsize=1)
-def pair_of(vocabulary: str, model: bytes) -> TokenPair:
-    """The tokenizers, which a Python worker keeps from one task to the next with the parts of texts that they know."""
-    return TokenPair(vocabulary, model)
+def parts_of(vocabulary: str, model: bytes) -> PartMemory:
+    """The tokenizers, which a Python worker keeps from one task to the next with the parts of texts that it knows."""
+    return PartMemory(TokenPair(vocabulary, model))
 
 
 def _read(vocabulary_path: str, model_path: str) -> tuple[str, bytes]:
@@ -182,18 +214,19 @@ def align_tokens(documents: DataFrame, vocabulary_path: str, model_path: str) ->
     files = _read(vocabulary_path, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = pair_of(*files)
+        pair = parts_of(*files).pair
         for batch, raw in lots(batches):
             found_a, found_b = pair.encode([text.decode("utf-8", "replace") for text in raw])
             found = align(pair, found_a, found_b)
-            lists = [pa.ListArray.from_arrays(pa.array(np.concatenate(([0], last + 1)), pa.int32()), pa.array(ids, pa.int32()))
+            lists = [pa.ListArray.from_arrays(pa.array(np.append(0, last + 1), pa.int32()), pa.array(ids, pa.int32()))
                      for ids, last in ((found.a, found.a_last), (found.b, found.b_last))]
-            bytes_before = np.cumsum([0, *(int(pair.lengths[0][ids].sum()) for ids in found_a)])
+            sizes = _groups_of_each(found, found_a)
             ends = np.cumsum(pair.lengths[0][found.a])[found.a_last]
-            bounds = np.searchsorted(ends, bytes_before, "right")
-            ends = ends - np.repeat(bytes_before[:-1], np.diff(bounds))
+            text_ends = np.cumsum([len(text) + 1 if size else 0 for text, size in zip(raw, sizes)])
+            ends -= np.repeat(np.append(0, text_ends[:-1]), sizes)
             groups = pa.StructArray.from_arrays([*lists, pa.array(ends, pa.int64())], ["a", "b", "end"])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), groups)], ["0", "1"])
+            bounds = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(bounds, groups)], ["0", "1"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, groups array<struct<a array<int>, b array<int>, end bigint>>")
@@ -235,7 +268,7 @@ def _blocks(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
               "links array<int>, pairs array<bigint>, totals array<bigint>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = pair_of(*files)
+        memory = parts_of(*files)
         number = TaskContext.get().partitionId() << 32
         rows: list[list[pa.Array]] = []
         links: list[np.ndarray] = []
@@ -254,20 +287,13 @@ def _blocks(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
                                               ["block", "documents", "links", "pairs", "totals"])
 
         for batch, raw in lots(batches):
-            found_a, found_b = pair.encode([text.decode("utf-8", "replace") for text in raw])
-            found = align(pair, found_a, found_b)
-            token_ends = np.cumsum([len(ids) for ids in found_a])
-            groups = np.searchsorted(found.a_last, token_ends)
-            sizes = np.diff(groups, prepend=0)
-            written, ends = written_groups(pair, found, groups[sizes > 0] - 1)
-            digests, start, each_end = [], 0, iter(ends.tolist())
-            for size in sizes.tolist():
-                end = next(each_end) if size else start
-                digests.append(hashlib.sha256("".join(written[start:end]).encode()).hexdigest() if size else "")
-                start = end
-            rows.append([batch.column(0), pa.array(map(len, found_a), pa.int64()), pa.array(map(len, found_b), pa.int64()),
-                         pa.array(sizes, pa.int64()), pa.array(digests, pa.string())])
-            links.append(found.a[found.a_last].astype(np.int64) << 32 | found.b[found.b_last])
+            found = memory.of([text.decode("utf-8", "replace") for text in raw])
+            groups = [";".join([part.groups for part in parts]) for parts in found]
+            each = [np.frombuffer(b"".join([part.links for part in parts]), np.int64) for parts in found]
+            rows.append([batch.column(0), *(pa.array(column, pa.int64()) for column in (
+                (sum([part.n_a for part in parts]) for parts in found), (sum([part.n_b for part in parts]) for parts in found), map(len, each))),
+                pa.array([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups], pa.string())])
+            links += each
             if sum(map(len, links)) >= BLOCK_LINKS:
                 yield block()
                 rows, links = [], []
