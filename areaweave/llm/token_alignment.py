@@ -33,7 +33,7 @@ from areaweave.llm.tables import lots, stored
 from areaweave.llm.word_merges import WHITE_SPACE
 
 #: Links of texts that share one list of distinct pairs; a longer text has a block of its own.
-BLOCK_LINKS = 2_000_000
+BLOCK_LINKS = 1_000_000
 #: Characters of text parts whose groups a Python worker remembers; a full memory is emptied.
 REMEMBERED_CHARACTERS = 4_000_000
 
@@ -71,9 +71,17 @@ class TokenPair:
         """Ids by A of a space and each text, and by B of the text; none for texts that B does not keep byte by byte."""
         found_a = [found.ids for found in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
         found_b = self.b.encode(list(texts), num_threads=1)
-        for k, text in enumerate(texts):
-            if not text or b"".join(map(self.b_bytes.__getitem__, found_b[k])) != b" " + text.encode():
-                found_a[k] = found_b[k] = []
+        sources = [b" " + text.encode() if text else b"" for text in texts]
+        bounds = np.cumsum([0, *map(len, found_b)])
+        covered = np.append(0, np.cumsum(self.lengths[1][np.fromiter(chain.from_iterable(found_b), np.int64, bounds[-1])]))[bounds]
+        all_kept = b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(found_b))) == b"".join(sources)
+        if not all_kept or (covered[1:] != np.cumsum(list(map(len, sources)))).any():
+            for k, source in enumerate(sources):
+                if b"".join(map(self.b_bytes.__getitem__, found_b[k])) != source:
+                    found_b[k] = []
+        for k, ids in enumerate(found_b):
+            if not ids:
+                found_a[k] = []
         return found_a, found_b
 
 
@@ -164,16 +172,18 @@ class PartMemory:
         """The parts of the text with a space in front, each without its first space."""
         return [part[1:] for part in self.PARTS.split(" " + text)] if self.UNEVEN.search(text) else text.split(" ")
 
+    def clear(self) -> None:
+        self.known, self.remembered = {}, 0
+
     def of(self, texts: list[str]) -> list[list[Part]]:
-        """The parts of each text; none for a text that a tokenizer changes."""
+        """The parts of each text."""
         if self.remembered > REMEMBERED_CHARACTERS:
-            self.known, self.remembered = {}, 0
+            self.clear()
         cut = [self.parts(text) for text in texts]
         new = list(set(chain.from_iterable(cut)).difference(self.known))
         self.remembered += sum(map(len, new))
         self.known.update(zip(new, self._align(new)))
-        found = [list(map(self.known.__getitem__, parts)) for parts in cut]
-        return [[] if any(not part.links for part in parts) else parts for parts in found]
+        return [list(map(self.known.__getitem__, parts)) for parts in cut]
 
     def _align(self, texts: list[str]) -> Iterator[Part]:
         found_a, found_b = self.pair.encode(texts)
@@ -195,7 +205,7 @@ def _groups_of_each(found: Alignment, found_a: list[list[int]]) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def parts_of(vocabulary: str, model: bytes) -> PartMemory:
-    """The tokenizers, which a Python worker keeps from one task to the next with the parts of texts that it knows."""
+    """The tokenizers, which a Python worker keeps from one task to the next."""
     return PartMemory(TokenPair(vocabulary, model))
 
 
@@ -245,26 +255,30 @@ def link_statistics(documents: DataFrame, vocabulary_path: str, model_path: str)
     counts = pairs.groupBy("pairs").agg(F.sum("totals").alias("n"))
     b_id = F.col("pairs").bitwiseAND(F.lit(0xFFFFFFFF))
     best = counts.groupBy(b_id.alias("b_id")).agg(F.max("n").alias("most"))
-    judged = counts.join(best, b_id == F.col("b_id")).select("pairs", F.struct("n", (F.col("n") == F.col("most")).cast("bigint").alias("best")).alias("value"))
+    judged = counts.join(best, b_id == F.col("b_id")).select("pairs", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best"))
     # A block has a bounded number of pairs, each with one row here.
-    values = pairs.join(judged, "pairs").groupBy("block").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "value"))), lambda x: x["value"]).alias("of_pair"))
-    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("best"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "n", "best")))
+    values = pairs.join(judged, "pairs").groupBy("block").agg(in_order["n"].alias("n"), in_order["best"].alias("best"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return (blocks.join(values, "block", "left").select("documents", "links", "n", "best").mapInArrow(
+        _sums, f"doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"))
 
-    def sums(document):
-        links = F.slice("links", document["start"] + 1, document["n_groups"].cast("int"))
-        return F.aggregate(links, zero, lambda total, link: F.struct(
-            (total["n"] + F.col("of_pair")[link]["n"]).alias("n"), (total["best"] + F.col("of_pair")[link]["best"]).alias("best")))
 
-    each = blocks.join(values, "block", "left").select(F.explode(F.transform("documents", lambda d: F.struct(d.alias("d"), sums(d).alias("s")))).alias("x"))
-    return each.select("x.d.doc_id", "x.d.n_a", "x.d.n_b", "x.d.n_groups", F.col("x.d.n_groups").alias("n_links"),
-                       F.col("x.s.best").alias("n_best"), F.col("x.s.n").alias("count_sum"), "x.d.groups_sha256")
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of blocks, with the sums over their links of what is known of each pair."""
+    for batch in batches:
+        for k in range(len(batch)):
+            documents, links, *values = (column.slice(k, 1).flatten() for column in batch.columns)
+            doc_id, n_a, n_b, size, digest = documents.flatten()
+            ends = np.cumsum(size.to_numpy())
+            count_sum, n_best = (np.diff(np.append(0, np.cumsum(value.to_numpy()[links.to_numpy()]))[ends], prepend=0) for value in values)
+            yield pa.RecordBatch.from_arrays([doc_id, n_a, n_b, size, size, pa.array(n_best), pa.array(count_sum), digest], list("01234567"))
 
 
 def _blocks(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
     """Blocks of documents with their links, as numbers in the block's list of distinct pairs (A id times 2 ** 32, plus B id)."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = (f"block bigint, documents array<struct<doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, start int>>, "
+    schema = (f"block bigint, documents array<struct<doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string>>, "
               "links array<int>, pairs array<bigint>, totals array<bigint>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,9 +291,7 @@ def _blocks(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
             nonlocal number
             distinct, places, totals = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
             columns = [pa.concat_arrays(parts) for parts in zip(*rows)]
-            sizes = columns[3].to_numpy()
-            starts = pa.array(np.cumsum(sizes) - sizes, pa.int32())
-            documents = pa.StructArray.from_arrays([*columns, starts], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "start"])
+            documents = pa.StructArray.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"])
             number += 1
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), one(documents), one(pa.array(places, pa.int32())),
@@ -288,8 +300,12 @@ def _blocks(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
 
         for batch, raw in lots(batches):
             found = memory.of([text.decode("utf-8", "replace") for text in raw])
+            each_links = [[part.links for part in parts] for parts in found]
+            for k, of_parts in enumerate(each_links):
+                if b"" in of_parts:  # a tokenizer changes the text
+                    found[k], each_links[k] = [], []
             groups = [";".join([part.groups for part in parts]) for parts in found]
-            each = [np.frombuffer(b"".join([part.links for part in parts]), np.int64) for parts in found]
+            each = [np.frombuffer(b"".join(of_parts), np.int64) for of_parts in each_links]
             rows.append([batch.column(0), *(pa.array(column, pa.int64()) for column in (
                 (sum([part.n_a for part in parts]) for parts in found), (sum([part.n_b for part in parts]) for parts in found), map(len, each))),
                 pa.array([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups], pa.string())])
@@ -299,5 +315,6 @@ def _blocks(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
                 rows, links = [], []
         if rows:
             yield block()
+        memory.clear()  # a worker that waits should hold little
 
     return documents.select("doc_id", "text").mapInArrow(run, schema)
