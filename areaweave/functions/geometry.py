@@ -115,6 +115,23 @@ def point_in_polygon(px: Column, py: Column, edge_list: Column,
     return state["boundary"] | (state["crossings"] % 2 == 1)
 
 
+def point_near_polygon(px: Column, py: Column, edge_list: Column, distance: float) -> Column:
+    """True when the polygon with ``edge_list`` is at most ``distance`` away from (px, py).
+
+    The distance is 0 inside and on the boundary; elsewhere, also inside a hole, it
+    is that to the nearest point of an edge.
+    """
+    def near_edge(e: Column) -> Column:
+        dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
+        squared = dx * dx + dy * dy
+        along = F.when(squared > 0, ((px - e["ax"]) * dx + (py - e["ay"]) * dy) / squared).otherwise(0.0)
+        along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+        off_x, off_y = px - e["ax"] - along * dx, py - e["ay"] - along * dy
+        return off_x * off_x + off_y * off_y <= distance * distance
+
+    return F.exists(edge_list, near_edge) | point_in_polygon(px, py, edge_list)
+
+
 def transform_vertices(geom: Column | str, fn) -> Column:
     """Apply ``fn(point_struct) -> point_struct`` to every vertex, keeping the nesting."""
     return F.transform(_c(geom), lambda part: F.transform(

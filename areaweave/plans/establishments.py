@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areaweave.functions.keys import normalize_zone_code
@@ -67,36 +67,29 @@ def snapshot_row_counts(history: DataFrame) -> DataFrame:
 
 
 def establishment_turnover(clean: DataFrame) -> DataFrame:
-    """Openings, closures and survivors between consecutive snapshots.
+    """Openings, closures and survivors between consecutive snapshots, also those without any id.
 
-    Ids are first reduced to distinct (id, snapshot) pairs, so repeated rows of
-    one id never multiply.  Each pair is tagged with the step it starts and the
-    step it ends, using the ordered list of snapshot steps (one row per
-    snapshot, broadcast); a full outer join on (id, step) then tells openings,
-    closures and survivors apart, and a grouped count sums them per step.
+    The snapshots are numbered (one row each, broadcast).  One shuffle brings each id's
+    numbers together as a set, so repeated rows never multiply; the set tells at which
+    steps the id opened, stayed or closed, and the steps are counted with a map-side combine.
     """
-    ids = clean.filter(F.col("establishment_id").isNotNull()).select("establishment_id", "snapshot").distinct()
-    snaps = ids.select("snapshot").distinct()
-    order = Window.orderBy("snapshot")
-    steps = snaps.withColumn("previous_snapshot", F.lag("snapshot").over(order))
-    steps = steps.filter(F.col("previous_snapshot").isNotNull())
-    # membership of each id in s and in its predecessor p
-    in_s = ids.select("establishment_id", F.col("snapshot").alias("s"))
-    in_p = ids.select("establishment_id", F.col("snapshot").alias("p"))
-    st = F.broadcast(steps)
-    cur = in_s.join(st, in_s["s"] == st["snapshot"]).select("establishment_id", "snapshot", "previous_snapshot")
-    prev = in_p.join(st, in_p["p"] == st["previous_snapshot"]).select("establishment_id", "snapshot",
-                                                                       "previous_snapshot")
-    both = (cur.withColumn("in_s", F.lit(1)).join(prev.withColumn("in_p", F.lit(1)),
-                                                  ["establishment_id", "snapshot", "previous_snapshot"], "full"))
-    counts = both.groupBy("snapshot", "previous_snapshot").agg(
-        F.count_if(F.col("in_s").isNotNull() & F.col("in_p").isNull()).alias("opened"),
-        F.count_if(F.col("in_s").isNull() & F.col("in_p").isNotNull()).alias("closed"),
-        F.count_if(F.col("in_s").isNotNull() & F.col("in_p").isNotNull()).alias("kept"),
-    )
-    return (steps.join(counts, ["snapshot", "previous_snapshot"], "left")
-            .select("snapshot", "previous_snapshot",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("opened", "closed", "kept")]))
+    numbered = clean.select("snapshot").distinct().select(
+        "snapshot", F.row_number().over(Window.orderBy("snapshot")).alias("step"),
+        F.lag("snapshot").over(Window.orderBy("snapshot")).alias("previous_snapshot"))
+    listed = (clean.filter(F.col("establishment_id").isNotNull()).select("establishment_id", "snapshot")
+              .join(F.broadcast(numbered.select("snapshot", "step")), "snapshot")
+              .groupBy("establishment_id").agg(F.collect_set("step").alias("steps")))
+
+    def changes(step: Column) -> Column:
+        came = F.when(F.array_contains("steps", step - 1), "kept").otherwise("opened")
+        left = F.when(~F.array_contains("steps", step + 1), "closed")
+        return F.array(F.struct(step.alias("step"), came.alias("change")), F.struct((step + 1).alias("step"), left.alias("change")))
+
+    each = listed.select(F.inline(F.flatten(F.transform("steps", changes))))
+    kinds = ("opened", "closed", "kept")
+    counts = each.groupBy("step").agg(*[F.count_if(F.col("change") == kind).alias(kind) for kind in kinds])
+    return (numbered.filter("step > 1").join(counts, "step", "left")
+            .select("snapshot", "previous_snapshot", *[F.coalesce(kind, F.lit(0)).cast("bigint").alias(kind) for kind in kinds]))
 
 
 def top_values(df: DataFrame, col: str, k: int = 10) -> DataFrame:

@@ -174,3 +174,24 @@ def zone_activity_mix(matches: DataFrame, key: str = "zone_id", digits: int = 2)
     return (per_sector.join(totals, key)
             .select(key, "sector", "business_count",
                     (F.col("business_count") / F.col("_zone_total")).alias("sector_share")))
+
+
+def unit_surroundings(units: DataFrame, establishments: DataFrame, incidents: DataFrame, distance: float = 1000.0,
+                      srid: int = UTM_SRID, cell_size: float | None = None) -> DataFrame:
+    """Businesses, distinct activity codes and incidents within ``distance`` metres of each unit's polygon.
+
+    ``units`` must be valid and have unique ``fid`` values.  A point near several units counts for
+    each, and repeated rows count each time; a unit with nothing near it has zeros.
+    """
+    polygons = units.select(F.col("fid").alias("_unit"), "geometry")
+
+    def near(points: DataFrame, lon: str, lat: str) -> DataFrame:
+        return join_points_to_polygons(lonlat_to_utm(points, srid, lon, lat, "x", "y").drop(lon, lat), polygons,
+                                       cell_size=cell_size, distance=distance)
+
+    business = _business_counts(near(establishments.select("establishment_id", "activity_code", "lat", "lon"), "lon", "lat"), "_unit")
+    incident = near(incidents.select("latitude", "longitude"), "longitude", "latitude").groupBy("_unit").agg(
+        F.count("*").alias("incident_count"))
+    counts = business.join(incident, "_unit", "full").withColumnRenamed("_unit", "fid")
+    return units.select("fid", "unit_id").join(counts, "fid", "left").select(
+        "fid", "unit_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("business_count", "activity_diversity", "incident_count")])

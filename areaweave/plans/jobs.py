@@ -172,6 +172,12 @@ def incident_zone_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline(spark, source_dir, "matches").incident_matches
 
 
+def unit_surroundings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Businesses, kinds of activity and high-impact incidents within one kilometre of each unit."""
+    p = pipeline(spark, source_dir, "surroundings")
+    return FT.unit_surroundings(p.valid_units, p.latest, p.incidents)
+
+
 def unmatched_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Establishments and incidents that fall in no zone."""
     p = pipeline(spark, source_dir, "matches")

@@ -15,7 +15,8 @@ from areaweave.functions.projection import lonlat_to_utm, utm_to_lonlat
 from areaweave.operators import planar
 from areaweave.operators import validity as V
 from areaweave.operators.overlay import overlay_areas
-from areaweave.operators.spatial_join import join_points_to_polygons, plan_grid, with_bbox
+from areaweave.operators.spatial_join import (CELL_ROW_BYTES, MAX_CELLS_ACROSS, join_points_to_polygons, plan_grid,
+                                              with_bbox)
 from areaweave.operators.union import union_moments
 from areaweave.plans import jobs
 from tests.jts import Jts
@@ -164,16 +165,75 @@ def test_projection_fixture_points_and_round_trip(spark):
 
 
 def test_one_huge_polygon_among_small_ones(spark):
-    """The huge one costs a row for each of its cells, which the plan must count, but no copy of its edges."""
+    """The huge one gets a few coarse cells."""
     small = [(k, [[square(10 * k, 0, 10 * k + 10, 10)]]) for k in range(100)]
     polys = spark.createDataFrame(small + [(100, [[square(-1000, -1000, 4000, 4000)]])], f"pid long, geometry {GEOM}")
-    assert plan_grid(with_bbox(polys)).cell_bytes > 250_000 * 100
+    assert plan_grid(with_bbox(polys)).cell_bytes <= 101 * (MAX_CELLS_ACROSS + 1) ** 2 * CELL_ROW_BYTES
     pts = spark.createDataFrame([(k, 10.0 * k + 5, 5.0) for k in range(100)], "id long, x double, y double")
     for limit in (0, 1 << 30):
         got = join_points_to_polygons(pts, polys, broadcast_limit=limit)
         assert sorted((r.id, r.pid) for r in got.collect()) == sorted([(k, k) for k in range(100)] + [(k, 100) for k in range(100)])
 
 
+def squares_of_all_sizes(rng, n, first):
+    """Squares with sides from 1 to 20,000, every third with a hole."""
+    out = []
+    for k in range(n):
+        x, y, side = *rng.uniform(-5000, 5000, 2), 10 ** rng.uniform(0, 4.3)
+        hole = [square(x + side / 4, y + side / 4, x + side / 2, y + side / 2)] if k % 3 == 0 else []
+        out.append((first + k, [[square(x, y, x + side, y + side), *hole]]))
+    return out
+
+
+def test_overlay_of_polygons_of_all_sizes(spark):
+    """Every pair is found once, whatever levels of the grid the two are on."""
+    jts, rng = Jts(spark), np.random.default_rng(4)
+    left, right = squares_of_all_sizes(rng, 40, 0), squares_of_all_sizes(rng, 60, 100)
+    frames = [spark.createDataFrame(rows, f"{key} long, {shape} {GEOM}") for rows, key, shape in ((left, "l", "lg"), (right, "r", "rg"))]
+    shapes = {k: jts.polygon(g) for k, g in left + right}
+    expected = {(a, b): area for a, _ in left for b, _ in right if (area := shapes[a].intersection(shapes[b]).getArea()) > 1e-6}
+    for cell_size in (None, 7.0):
+        found = [tuple(r) for r in overlay_areas(*frames, "lg", "rg", cell_size=cell_size).collect()]
+        assert len(found) == len(expected)
+        assert all(math.isclose(area, expected[a, b], rel_tol=1e-9, abs_tol=1e-5) for a, b, area in found)
+
+
+@pytest.mark.parametrize("distance", [None, 0.5, 300.0])
+def test_points_in_and_near_polygons_of_all_sizes(spark, distance):
+    """Holes included, and with broadcast as well as shuffled joins."""
+    jts, rng = Jts(spark), np.random.default_rng(6)
+    polygons = squares_of_all_sizes(rng, 60, 0)
+    points = [(k, *map(float, rng.uniform(-6000, 12000, 2))) for k in range(300)] + [(1000, None, 1.0)]
+    polygon_rows = spark.createDataFrame([*polygons, (900, []), (901, None)], f"pid long, geometry {GEOM}")
+    shapes = {k: jts.polygon(g) for k, g in polygons}
+    expected = sorted((i, k) for i, x, y in points if x is not None for k, g in shapes.items() if g.distance(jts.point(x, y)) <= (distance or 0))
+    assert expected
+    for limit in (0, 1 << 30):
+        found = join_points_to_polygons(spark.createDataFrame(points, "id long, x double, y double"), polygon_rows,
+                                        broadcast_limit=limit, distance=distance)
+        assert sorted((r.id, r.pid) for r in found.collect()) == expected
+
+
+def test_unit_surroundings_against_jts_distances(spark, sf0001):
+    jts = Jts(spark)
+    p = jobs.pipeline(spark, sf0001, "surroundings-test")
+    units = {r.fid: (r.unit_id, jts.polygon(r.geometry)) for r in p.valid_units.collect()}
+
+    def placed(rows, lon, lat):
+        return [(r, jts.point(r.x, r.y)) for r in lonlat_to_utm(rows, 32614, lon, lat, "x", "y").collect()]
+
+    businesses, incidents = placed(p.latest, "lon", "lat"), placed(p.incidents, "longitude", "latitude")
+    expected = []
+    for fid, (unit_id, shape) in units.items():
+        area = shape.getEnvelopeInternal()
+        area.expandBy(1001.0)
+        near = [r for r, at in businesses if area.contains(at.getCoordinate()) and shape.distance(at) <= 1000]
+        expected.append((fid, unit_id, sum(r.establishment_id is not None for r in near), len({r.activity_code for r in near} - {None}),
+                         sum(area.contains(at.getCoordinate()) and shape.distance(at) <= 1000 for _, at in incidents)))
+    assert sorted(map(tuple, jobs.unit_surroundings(spark, sf0001).collect())) == sorted(expected)
+    assert any(row[2] for row in expected) and any(row[4] for row in expected)
+
+
 def test_validity_of_a_very_detailed_ring():
     """50,000 vertices on a circle are valid; swapping two distant ones makes the ring cross itself."""
     turn = np.linspace(0, 2 * np.pi, 50_001)[:-1]

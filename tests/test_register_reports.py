@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from areaweave.plans import establishments as E
 from areaweave.plans import history as H
 from areaweave.plans import interpolation as I
 from areaweave.plans import jobs
@@ -57,12 +58,18 @@ def test_duplicate_establishments(spark, p, clean):
 
 def test_turnover(spark, p, clean):
     ids = {s: set(g.establishment_id.dropna()) for s, g in clean.groupby("snapshot")}
-    ids = {s: listed for s, listed in sorted(ids.items()) if listed}
-    days = list(ids)
+    days = sorted(ids)
     expected = [(b, a, len(ids[b] - ids[a]), len(ids[a] - ids[b]), len(ids[a] & ids[b])) for a, b in zip(days, days[1:])]
     assert_same_rows(rows(jobs.establishment_turnover(spark, "")), expected)
 
 
+def test_turnover_across_a_snapshot_without_ids(spark):
+    listed = [("2020-01-01", "a"), ("2020-01-01", "b"), ("2020-01-01", "b"), ("2021-01-01", None), ("2022-01-01", "b"), ("2022-01-01", "c")]
+    found = E.establishment_turnover(spark.createDataFrame(listed, "snapshot string, establishment_id string"))
+    assert sorted(rows(found)) == [("2021-01-01", "2020-01-01", 0, 2, 0), ("2022-01-01", "2021-01-01", 2, 0, 0)]
+    assert E.establishment_turnover(found.select("snapshot", F.lit(None).cast("string").alias("establishment_id")).limit(0)).count() == 0
+
+
 def test_top_values_and_profile(spark, p, clean):
     counts = sorted(((-n, code) for code, n in clean.activity_code.value_counts().items()))[:10]
     assert_same_rows(rows(jobs.top_values(spark, "")), [(k + 1, code, -n) for k, (n, code) in enumerate(counts)])
