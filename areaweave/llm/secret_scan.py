@@ -28,8 +28,9 @@ WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 #: Bits per character from which a window counts as random, by character class.
 LIMITS = (("^[0-9a-fA-F]+$", 3.0), ("^([0-9a-z]+|[0-9A-Z]+)$", 3.6), ("", 3.8))
-#: Strings that look random and are no secrets: placeholders, and names joined from words.
-ALLOWED = r"(?i)example|sample|placeholder|x{6}|0{8}|^([a-z]{2,}[-_/])+[a-z0-9]{0,12}$|^[a-z]{2,}([-_/][a-z]+|[-_/][0-9]{1,4})+$"
+#: Strings that look random and are no secrets: placeholders, and names joined from words. Possessive
+#: repeats keep Java from going one call deeper for each word.
+ALLOWED = r"(?i)example|sample|placeholder|x{6}|0{8}|^(?:[a-z]{2,}[-_/])++[a-z0-9]{0,12}$|^[a-z]{2,}(?:[-_/](?:[a-z]++|[0-9]{1,4}))++$"
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -38,19 +39,21 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     count = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
     size = F.least(F.length(value), F.lit(window))
 
-    def step(state: Column, at: Column) -> Column:
+    def step(state: Column, new: Column) -> Column:
         """Move the window on by one; ``sum`` is that of n log n over its characters' counts n."""
-        full, new = at > size, F.substring(value, at, F.lit(1))
-        old = F.when(full, F.substring(value, at - size, F.lit(1))).otherwise(F.lit(""))
-        kept = F.when(full, F.substring(value, at - size + 1, size - 1)).otherwise(F.substring(value, F.lit(1), at - 1))
+        full = F.length(state["window"]) >= size
+        old = F.when(full, F.substring(state["window"], 1, 1)).otherwise(F.lit(""))
+        kept = F.when(full, F.substring(state["window"], F.lit(2), size - 1)).otherwise(state["window"])
         left, added = count(kept, old), count(kept, new)
         total = (state["sum"] - F.when(full, term(left + 1) - term(left)).otherwise(F.lit(0.0))
                  + term(added + 1) - term(added))
-        least = F.when(at >= size, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(total.alias("sum"), least.alias("least"))
+        least = F.when(F.length(kept) + 1 >= size, F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(total.alias("sum"), least.alias("least"), F.concat(kept, new).alias("window"))
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(1e300).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: F.log2(size) - s["least"] / size)
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(1e300).alias("least"), F.lit("").alias("window"))
+    # A step reads the window alone, so it costs the same in a string of any length.
+    characters = F.slice(F.split(value, ""), F.lit(1), F.length(value))
+    return F.aggregate(characters, start, step, lambda s: F.log2(size) - s["least"] / size)
 
 
 def is_random(value: Column) -> Column:
