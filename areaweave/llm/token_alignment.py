@@ -35,7 +35,7 @@ from areaweave.llm.word_merges import WHITE_SPACE
 #: Links of texts that share one list of distinct pairs; a longer text has a block of its own.
 BLOCK_LINKS = 1_000_000
 #: Characters of text parts whose groups a Python worker remembers; a full memory is emptied.
-REMEMBERED_CHARACTERS = 4_000_000
+REMEMBERED_CHARACTERS = 1_500_000
 
 
 class TokenPair:
@@ -315,6 +315,8 @@ def _blocks(documents: DataFrame, files: tuple[str, bytes]) -> DataFrame:
                 rows, links = [], []
         if rows:
             yield block()
-        memory.clear()  # a worker that waits should hold little
+        memory.clear()  # a worker that waits for its next task should hold little
+        rows, links = [], []
+        pa.default_memory_pool().release_unused()
 
     return documents.select("doc_id", "text").mapInArrow(run, schema)
