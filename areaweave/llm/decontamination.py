@@ -1,13 +1,15 @@
 """Benchmark passages in training texts, found by spaced-seed hashing.
 
 A fixed mask lays over every run of words and hashes only the words at its marked
-places, so a changed word at an unmarked place leaves the hash the same. The hashes of
+places, so a changed word at an unmarked place leaves the hash the same. Items too short
+for these masks have shorter ones. The hashes of
 training texts and benchmark items are joined; around each hit the two texts are laid
 side by side and compared word by word, which tolerates substitutions.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,10 @@ from areaweave.llm.words import PlainWordHashes, mix
 
 MASKS = ("111011001011", "110101110011", "101110100111")
 SPAN = len(MASKS[0])
+#: Masks of items with fewer words than that: the first one that fits.
+SHORT_MASKS = ("1" * 8, "1" * 5)
+#: Characters of scripts that put no spaces between words: Thai to Burmese, Khmer, Chinese and Japanese. Each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Words that must lie side by side (all of a shorter item), and the share of them that must be equal.
 STRETCH, SHARE = 30, 0.8
 #: Words kept on both sides of a hit for the comparison.
@@ -28,10 +34,22 @@ MARGIN = 64
 FILTER_BITS = 24
 
 
+def text_words(text: bytes, hashes: PlainWordHashes) -> np.ndarray:
+    """Hashes of the words of a text, in order."""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text.decode("utf-8", "replace")).encode()
+    return hashes.of(text)
+
+
+def masks_for(size: int) -> tuple[str, ...]:
+    """The masks of an item with so many words."""
+    return MASKS if size >= SPAN else tuple(mask for mask in SHORT_MASKS if len(mask) <= size)[:1]
+
+
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the marked words for every place where the mask fits."""
-    size = max(0, len(words) - SPAN + 1)
-    total = np.full(size, MASKS.index(mask) + 1, dtype=np.uint64)
+    size = max(0, len(words) - len(mask) + 1)
+    total = np.full(size, int(mask, 2), dtype=np.uint64)
     for place in (k for k, mark in enumerate(mask) if mark == "1"):
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[place:place + size]
     return mix(total)
@@ -40,14 +58,20 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
 def _benchmark_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = PlainWordHashes()
     for batch, texts in lots(batches):
-        words = [hashes.of(text) for text in texts]
-        hits = [[{"seed": int(seed), "at": at} for mask in MASKS for at, seed in enumerate(seeds(w, mask).view(np.int64))]
+        words = [text_words(text, hashes) for text in texts]
+        hits = [[{"seed": int(seed), "at": at} for mask in masks_for(len(w)) for at, seed in enumerate(seeds(w, mask).view(np.int64))]
                 for w in words]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64())),
              pa.array(hits, pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())])))], names=["item", "words", "hits"])
 
 
+def _masks_used(items: DataFrame) -> list[str]:
+    """The masks that some item has, so that documents are not searched for others."""
+    sizes = items.select(F.least(F.size("words"), F.lit(SPAN)).alias("size")).distinct().collect()
+    return sorted({mask for row in sizes for mask in masks_for(row["size"])})
+
+
 def _filter_words(seed_rows: DataFrame) -> np.ndarray:
     """A bit for every benchmark hash, in 64-bit words: at most 2 ** (FILTER_BITS - 6) of them."""
     bits = F.explode(F.array(*(F.shiftrightunsigned("seed", shift).bitwiseAND(F.lit(2 ** FILTER_BITS - 1))
@@ -60,7 +84,7 @@ def _filter_words(seed_rows: DataFrame) -> np.ndarray:
     return words.view(np.uint64)
 
 
-def _candidates(filter_words: np.ndarray):
+def _candidates(filter_words: np.ndarray, masks: list[str]):
     """For each text the stretches around possible hits: their words, and the hashes to join."""
     low, six, one = np.uint64(2 ** FILTER_BITS - 1), np.uint64(6), np.uint64(1)
 
@@ -70,19 +94,20 @@ def _candidates(filter_words: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = PlainWordHashes()
         for batch, texts in lots(batches):
-            each = [hashes.of(text) for text in texts]
+            each = [text_words(text, hashes) for text in texts]
             ends = np.cumsum([len(w) for w in each])
             words = np.concatenate(each)
-            places, values = [], []
-            for mask in MASKS:
+            places, values, reaches = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for mask in masks:
                 found = seeds(words, mask)
                 at = np.flatnonzero(listed(found & low))
                 at = at[listed(found[at] >> np.uint64(64 - FILTER_BITS)) == 1]
                 places.append(at)
                 values.append(found[at])
-            at, value = np.concatenate(places), np.concatenate(values)
+                reaches.append(at + len(mask))
+            at, value, reach = (np.concatenate(parts) for parts in (places, values, reaches))
             owner = np.searchsorted(ends, at, "right")
-            inside = at + SPAN <= ends[np.minimum(owner, len(ends) - 1)]
+            inside = reach <= ends[np.minimum(owner, len(ends) - 1)]
             order = np.argsort(at[inside], kind="stable")
             at, value, owner = at[inside][order], value[inside][order], owner[inside][order]
             cuts = np.flatnonzero((np.diff(at) > 2 * MARGIN) | (np.diff(owner) > 0)) + 1
@@ -125,8 +150,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and benchmark items that share a passage.
 
     Returns ``doc_id``, ``item_id`` and ``share`` (of equal words in the best stretch), one row for
-    each pair. Items with the same text count once, under the smallest id. An item of fewer than
-    12 words has no place for a mask and is never found; null and empty texts match nothing.
+    each pair. Items with the same text count once, under the smallest id. Items of 12 words
+    and more are found by spaced masks, shorter ones by eight or five equal words in a row. An item of
+    fewer than five words is no passage and matches nothing, like null and empty texts. In scripts
+    without spaces every character counts as a word.
     Repeated documents give one row.
     """
     id_type, item_type = documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
@@ -136,7 +163,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_seeds = items.select("item", F.inline("hits")).select("item", "seed", F.col("at").alias("item_at"))
     stretches = stored(
         documents.select("doc_id", "text")
-        .mapInArrow(_candidates(_filter_words(item_seeds)), f"doc {id_type.simpleString()}, {hits}")
+        .mapInArrow(_candidates(_filter_words(item_seeds), _masks_used(items)), f"doc {id_type.simpleString()}, {hits}")
         .withColumn("stretch", F.monotonically_increasing_id()), "benchmark-candidates")
     aligned = (stretches.select("stretch", F.inline("hits")).join(item_seeds, "seed")
                .select("stretch", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())

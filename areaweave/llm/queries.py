@@ -68,8 +68,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    documents = read_table(spark, folder, "documents")
-    return quality.score_quality(documents, quality.train_quality(documents, read_table(spark, folder, "labels")))
+    features = quality.quality_features(read_table(spark, folder, "documents"))
+    return quality.score_quality(features, quality.train_quality(features, read_table(spark, folder, "labels")))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,8 +68,9 @@ def test_quality_of_held_out_documents(spark):
         labels.append((k, int(good), int(rude)))
     table = spark.createDataFrame([*labels[:600], (600, None, None)], "doc_id long, quality int, toxic int")
     docs = documents(spark, rows + ODD)
-    model = quality.train_quality(docs, table)
-    keep = {r.doc_id: r.keep for r in quality.score_quality(docs, model).collect()}
+    features = quality.quality_features(docs)
+    model = quality.train_quality(features, table)
+    keep = {r.doc_id: r.keep for r in quality.score_quality(features, model).collect()}
     right = [keep[i] == (good == 1 and rude == 0) for i, good, rude in labels[601:]]
     assert sum(right) / len(right) > 0.95
     kept = quality.good_documents(docs, model)
@@ -78,7 +79,7 @@ def test_quality_of_held_out_documents(spark):
 
 def test_without_labels_everything_stays(spark):
     docs = documents(spark, ODD)
-    model = quality.train_quality(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
+    model = quality.train_quality(quality.quality_features(docs), spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     assert quality.good_documents(docs, model).count() == len(ODD)
 
 
