@@ -127,7 +127,11 @@ def economic_features(zones: DataFrame, matches: DataFrame, key: str = "zone_id"
 
 def security_features(zones: DataFrame, matches: DataFrame, epsilon: float = RATE_EPSILON) -> DataFrame:
     """Incident count per zone key and its rate per km² (null area counts as 0)."""
-    counts = matches.groupBy("zone_id").agg(F.count("*").alias("incident_count"))
+    return incident_rates(zones, matches.groupBy("zone_id").agg(F.count("*").alias("incident_count")), epsilon)
+
+
+def incident_rates(zones: DataFrame, counts: DataFrame, epsilon: float = RATE_EPSILON) -> DataFrame:
+    """The same from one ``incident_count`` per zone key."""
     base = zones.select("fid", "zone_id", (F.coalesce(F.col("zone_area"), F.lit(0.0)) / 1e6).alias("area_km2"))
     out = base.join(counts, "zone_id", "left").withColumn(
         "incident_count", F.coalesce("incident_count", F.lit(0)).cast("bigint"))
