@@ -102,37 +102,24 @@ def top_values(df: DataFrame, col: str, k: int = 10) -> DataFrame:
 
 def profile_columns(df: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
     """Per column: totals, nulls, distinct values, and a numeric summary (doubles)
-    or the most frequent value (strings and dates)."""
+    or the most frequent value (strings and dates).
+
+    All of it comes from one count per column and value, combined before the shuffle.
+    """
     fields = [f for f in df.schema.fields if f.name not in skip]
-    aggs = [F.count("*").alias("_total")]
-    for f in fields:
-        c = F.col(f.name)
-        aggs += [F.count(c).alias(f"{f.name}__nn"), F.count_distinct(c).alias(f"{f.name}__d")]
-        if f.dataType.typeName() == "double":
-            aggs += [F.avg(c).alias(f"{f.name}__mean"), F.min(c).alias(f"{f.name}__min"),
-                     F.max(c).alias(f"{f.name}__max")]
-    summary = df.agg(*aggs)
-    rows = []
-    for f in fields:
-        numeric = f.dataType.typeName() == "double"
-        rows.append(F.struct(
-            F.lit(f.name).alias("column"),
-            F.col("_total").alias("total"),
-            F.col(f"{f.name}__nn").alias("non_null"),
-            (F.col("_total") - F.col(f"{f.name}__nn")).alias("null_count"),
-            F.col(f"{f.name}__d").alias("distinct"),
-            (F.col(f"{f.name}__mean") if numeric else F.lit(None).cast("double")).alias("mean"),
-            (F.col(f"{f.name}__min") if numeric else F.lit(None).cast("double")).alias("min"),
-            (F.col(f"{f.name}__max") if numeric else F.lit(None).cast("double")).alias("max"),
-        ))
-    base = summary.select(F.inline(F.array(*rows)))
-    text_cols = [f.name for f in fields if f.dataType.typeName() != "double"]
-    if not text_cols:
-        return base.withColumns({"top_value": F.lit(None).cast("string"), "top_count": F.lit(None).cast("bigint")})
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in text_cols])))
-    counts = long.filter(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count("*").alias("n"))
-    top = counts.groupBy("column").agg(
-        F.min_by(F.struct("value", "n"), F.struct(-F.col("n"), F.col("value"))).alias("t"))
-    top = top.select("column", F.col("t.value").alias("top_value"), F.col("t.n").alias("top_count"))
-    return base.join(F.broadcast(top), "column", "left")
+    value = lambda f, numeric: F.col(f.name).cast("double" if numeric else "string") \
+        if (f.dataType.typeName() == "double") == numeric else F.lit(None).cast("double" if numeric else "string")
+    counts = (df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), value(f, False).alias("text"),
+                                                    value(f, True).alias("number")) for f in fields])))
+              .groupBy("column", "text", "number").agg(F.count(F.lit(1)).alias("n")))
+    known = F.when(F.col("text").isNotNull() | F.col("number").isNotNull(), F.col("n"))
+    summary = counts.groupBy("column").agg(
+        F.sum("n").alias("total"), F.coalesce(F.sum(known), F.lit(0)).alias("non_null"), F.count(known).alias("distinct"),
+        (F.sum(F.col("number") * F.col("n")) / F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean"),
+        F.min("number").alias("min"), F.max("number").alias("max"),
+        F.min_by(F.struct("text", "n"), F.when(F.col("text").isNotNull(), F.struct(-F.col("n"), F.col("text")))).alias("top"))
+    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column string")
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return names.join(F.broadcast(summary), "column", "left").select(
+        "column", zero("total"), zero("non_null"), F.coalesce(F.col("total") - F.col("non_null"), F.lit(0)).alias("null_count"),
+        zero("distinct"), "mean", "min", "max", F.col("top.text").alias("top_value"), F.col("top.n").alias("top_count"))

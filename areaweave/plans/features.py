@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +50,33 @@ def load_incidents(incident_reports: DataFrame,
             .select("report_id", "opened_at", "occurred_at", "category", "latitude", "longitude"))
 
 
+#: Unicode white space.
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def plain_category(text: str) -> str:
+    """The text without accents, case and surplus white space."""
+    letters = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+    return BLANKS.sub(" ", letters).strip(" ").casefold()
+
+
+def lost_incident_categories(incident_reports: DataFrame, categories: list[str] = HIGH_IMPACT_CATEGORIES) -> DataFrame:
+    """Every category text outside the list, how many reports it loses, and which listed category it spells differently.
+
+    Reports are counted first, so only distinct texts are compared.
+    """
+    listed = {plain_category(c): c for c in categories}
+
+    @F.pandas_udf("string")
+    def meant(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: None if text is None else listed.get(plain_category(text)))
+
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    counts = (incident_reports.filter(F.col("category").isNull() | ~F.col("category").isin(categories))
+              .groupBy("category").agg(F.count(F.lit(1)).alias("report_count"), F.count_if(located).alias("located_count")))
+    return counts.select("category", meant("category").alias("listed_category"), "report_count", "located_count")
+
+
 def _zone_side(zones: DataFrame, with_code: bool = False) -> DataFrame:
     cols = [F.col("fid").alias("zone_fid"), "zone_id"]
     if with_code:

@@ -23,22 +23,49 @@ def snapshot_dates(clean: DataFrame) -> list[datetime.date]:
     return sorted(row[0] for row in clean.select("snapshot").distinct().collect())
 
 
-def _date_array(dates: list[datetime.date]) -> Column:
+def date_array(dates: list[datetime.date]) -> Column:
     return F.array(*[F.lit(d) for d in dates]).cast("array<date>")
 
 
+def _listed_once(clean: DataFrame) -> DataFrame:
+    """One row of ``traits`` per id and snapshot; if a snapshot repeats an id, the first line of the first archive counts."""
+    return (clean.filter(F.col("establishment_id").isNotNull()).groupBy("establishment_id", "snapshot")
+            .agg(F.min_by(F.struct(*TRAITS), F.struct("archive_path", "line_number")).alias("traits")))
+
+
+def business_survival(clean: DataFrame) -> DataFrame:
+    """How many of each snapshot's newcomers every later snapshot still lists, by activity sector.
+
+    The sector is the two-digit start of the activity code at the opening, else null.  Ids of the first
+    snapshot that lists any are left out, as they may be much older.  An id is brought together once,
+    as its opening and the set of its snapshots; then only counts move.
+    """
+    dates = snapshot_dates(clean)
+    listed = _listed_once(clean).groupBy("establishment_id").agg(
+        F.min("snapshot").alias("opened_in"), F.min_by("traits", "snapshot")["activity_code"].alias("code"),
+        F.collect_list("snapshot").alias("snapshots"))
+    sector = F.when(F.col("code").rlike("^[0-9]{2}"), F.substring("code", 1, 2))
+    counts = (listed.select("opened_in", sector.alias("sector"), F.explode("snapshots").alias("snapshot"))
+              .groupBy("opened_in", "sector", "snapshot").agg(F.count(F.lit(1)).alias("listed")))
+    # One row per cohort, with its few counts as a map.
+    cohorts = counts.groupBy("opened_in", "sector").agg(F.map_from_entries(F.collect_list(F.struct("snapshot", "listed"))).alias("by_date"))
+    earliest = counts.agg(F.min("opened_in").alias("earliest"))
+    later = F.filter(date_array(dates), lambda d: d >= F.col("opened_in"))
+    opened, found = F.col("by_date")[F.col("opened_in")], F.coalesce(F.try_element_at("by_date", F.col("snapshot")), F.lit(0))
+    return (cohorts.join(F.broadcast(earliest), F.col("opened_in") > F.col("earliest")).withColumn("snapshot", F.explode(later))
+            .select("opened_in", "sector", "snapshot", opened.alias("opened"), found.alias("listed"), (found / opened).alias("share")))
+
+
 def establishment_timeline(clean: DataFrame) -> DataFrame:
     """One row per establishment and unbroken run of snapshots that list it unchanged.
 
     A run ends when a snapshot lacks the id or when its activity, staff band or zone code
-    changes.  If a snapshot repeats an id, the first line of the first archive counts.  Repeated
-    lines are combined before the shuffle by id, so an id has at most one row per snapshot there.
+    changes.  Repeated lines are combined before the shuffle by id, so an id has at most one row per snapshot there.
     """
     numbers = clean.select("snapshot").distinct().select(
         "snapshot", F.row_number().over(Window.orderBy("snapshot")).alias("position"),
         F.max("snapshot").over(Window.partitionBy()).alias("latest"))
-    listed = (clean.filter(F.col("establishment_id").isNotNull()).groupBy("establishment_id", "snapshot")
-              .agg(F.min_by(F.struct(*TRAITS), F.struct("archive_path", "line_number")).alias("traits")))
+    listed = _listed_once(clean)
     by_id = Window.partitionBy("establishment_id").orderBy("snapshot")
     goes_on = ((F.col("position") == F.lag("position").over(by_id) + 1)
                & F.col("traits").eqNullSafe(F.lag("traits").over(by_id)))
@@ -60,7 +87,7 @@ def zone_business_history(matches: DataFrame, zones: DataFrame, snapshots: list[
     """
     counts = matches.groupBy("snapshot", "zone_id").agg(F.count("establishment_id").alias("business_count"),
                                                         F.count_distinct("activity_code").alias("activity_diversity"))
-    grid = zones.select("fid", "zone_id", "zone_area", F.explode(_date_array(snapshots)).alias("snapshot"))
+    grid = zones.select("fid", "zone_id", "zone_area", F.explode(date_array(snapshots)).alias("snapshot"))
     out = grid.join(counts, ["snapshot", "zone_id"], "left").withColumns({
         "business_count": F.coalesce("business_count", F.lit(0)).cast("bigint"),
         "activity_diversity": F.coalesce("activity_diversity", F.lit(0)).cast("bigint")})
@@ -77,7 +104,7 @@ def unit_balance_history(zone_history: DataFrame, incident_matches: DataFrame, f
     fragments, weighted by area, and scaled to 0..1 among the units of the same snapshot.
     """
     day = F.col("occurred_at").cast("date")
-    period = F.get(F.filter(_date_array(snapshots), lambda s: s > day), 0)
+    period = F.get(F.filter(date_array(snapshots), lambda s: s > day), 0)
     incidents = (incident_matches.groupBy("zone_id", period.alias("snapshot")).agg(F.count(F.lit(1)).alias("incidents"))
                  .filter(F.col("snapshot").isNotNull()))
     parts = fragments.filter(F.col("unit_id").isNotNull()).select("unit_id", F.col("zone_fid").alias("fid"),

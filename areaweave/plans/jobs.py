@@ -30,6 +30,7 @@ from areaweave.sources import tables as TB
 from areaweave.session import new_run_dir
 from areaweave.streaming import incidents as SI
 from areaweave.streaming import register as SR
+from areaweave.streaming.span_counts import RegisterSummaries
 
 
 def pipeline(spark: SparkSession, source_dir: str, label: str = "features") -> FeaturePipeline:
@@ -157,6 +158,11 @@ def profile_column(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ incidents and matches
 
+def lost_incident_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category texts outside the high-impact list, and the listed category each stands for."""
+    return FT.lost_incident_categories(TB.read_table(spark, source_dir, TB.INCIDENT_REPORTS))
+
+
 def load_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Located high-impact incident reports."""
     return FT.load_incidents(TB.read_table(spark, source_dir, TB.INCIDENT_REPORTS))
@@ -262,6 +268,18 @@ def establishment_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.establishment_timeline(pipeline(spark, source_dir, "timeline").clean)
 
 
+def business_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each snapshot's new businesses later snapshots still list, by activity sector."""
+    return H.business_survival(pipeline(spark, source_dir, "survival").clean)
+
+
+def register_span_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct businesses and activities over every span of snapshots."""
+    summaries = RegisterSummaries(spark, new_run_dir(spark, "summaries"))
+    summaries.add_archives(TB.read_table(spark, source_dir, TB.REGISTER_LINES))
+    return summaries.span_counts()
+
+
 def unit_balance_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The balance index of every unit for every register snapshot."""
     p = pipeline(spark, source_dir, "balance")

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from areaweave.plans import establishments as E
+from areaweave.plans import features as FT
 from areaweave.plans import history as H
 from areaweave.plans import interpolation as I
 from areaweave.plans import jobs
 from areaweave.plans import reports as RP
 from areaweave.plans.maintenance import feature_changes
+from areaweave.session import new_run_dir
+from areaweave.streaming.span_counts import RegisterSummaries
 from tests.compare import assert_same_rows
 
 
@@ -86,6 +89,36 @@ def test_top_values_and_profile(spark, p, clean):
             assert (r["top_value"], r["top_count"]) == (top[1], -top[0])
 
 
+def test_survival(spark, p, clean):
+    known = clean[clean.establishment_id.notna()].sort_values(["archive_path", "line_number"]).drop_duplicates(["establishment_id", "snapshot"])
+    dates, opened, cohorts = sorted(clean.snapshot.unique()), known.groupby("establishment_id").snapshot.min(), {}
+    for r in known[known.snapshot == known.establishment_id.map(opened)].itertuples():
+        code = r.activity_code or ""
+        sector = code[:2] if len(code) > 1 and set(code[:2]) <= set("0123456789") else None
+        cohorts.setdefault((r.snapshot, sector), set()).add(r.establishment_id)
+    listed = {d: set(known[known.snapshot == d].establishment_id) for d in dates}
+    expected = [(first, sector, d, len(ids), len(ids & listed[d]), len(ids & listed[d]) / len(ids))
+                for (first, sector), ids in cohorts.items() if first > opened.min() for d in dates if d >= first]
+    assert_same_rows(rows(jobs.business_survival(spark, "")), expected)
+
+
+def test_span_counts_from_summaries_added_one_by_one(spark, p, clean):
+    """Archives come in any order, one of them twice; each is summarised once."""
+    lines = p.raw("register_lines")
+    archives = sorted(r[0] for r in lines.select("archive_path").distinct().collect())
+    summaries = RegisterSummaries(spark, new_run_dir(spark, "span-test"))
+    for part in (archives[1::2], archives[:2], archives):
+        summaries.add_archives(lines.filter(F.col("archive_path").isin(part)))
+    assert summaries.read().count() == len(archives)
+    got = {(r.first_snapshot, r.last_snapshot): r for r in summaries.span_counts().collect()}
+    dates = sorted(clean.snapshot.unique())
+    assert set(got) == {(a, b) for a in dates for b in dates if a <= b}
+    for (first, last), r in got.items():
+        span = clean[(clean.snapshot >= first) & (clean.snapshot <= last)]
+        for estimate, exact in ((r.distinct_ids, span.establishment_id.nunique()), (r.distinct_activities, span.activity_code.nunique())):
+            assert abs(estimate - exact) <= (1 if exact < 50 else 0.02 * exact)
+
+
 def test_matches_carry_their_register_row(spark, p, clean, matches):
     """The carried columns equal those of a join back to the register, and the reports use them rightly."""
     key = ["archive_path", "line_number"]
@@ -264,3 +297,12 @@ def test_feature_changes(spark):
     assert sorted(tuple(r) for r in got.filter("feature = 'population'").collect()) == [
         (1, "population", "U-1", "both", 10, 12, 2), (2, "population", "U-2", "both", None, 1, None),
         (3, "population", "U-3", "stored_only", 5, None, None), (4, "population", "U-4", "fresh_only", None, 7, None)]
+
+
+def test_lost_categories(spark):
+    """Spellings made up for the test."""
+    texts = ["VIOLACIÓN", "violacio\u0301n", " Robo\u00a0a \t repartidor ", "ROBO", None, None, "", "SECUESTRO  EXPRES"]
+    reports = spark.createDataFrame([(t, "1" if k % 2 else None, "2") for k, t in enumerate(texts)], "category string, latitude string, longitude string")
+    assert_same_rows(rows(FT.lost_incident_categories(reports)), [
+        (texts[1], "VIOLACIÓN", 1, 1), (texts[2], "ROBO A REPARTIDOR", 1, 0), ("ROBO", None, 1, 1), (None, None, 2, 1),
+        ("", None, 1, 0), (texts[7], "SECUESTRO EXPRÉS", 1, 1)])
