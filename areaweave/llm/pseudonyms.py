@@ -24,10 +24,19 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A
 #: Issuer prefixes of 16-digit cards: 4, 51-55, 2221-2720, 6011, 65 and 3528-3589.
 CARD = (r"(?<![0-9])(?:4[0-9]{3}|5[1-5][0-9]{2}|222[1-9]|22[3-9][0-9]|2[3-6][0-9]{2}|27[01][0-9]|2720|6011|65[0-9]{2}"
         r"|35(?:2[89]|[3-8][0-9]))(?:[0-9]{12}|(?: [0-9]{4}){3}|(?:-[0-9]{4}){3})(?![0-9])")
-PHONE = r"(?<![0-9+])\+?1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+#: 15-digit cards start with 34 or 37.
+SHORT_CARD = r"(?<![0-9])3[47][0-9]{2}(?:[0-9]{11}| [0-9]{6} [0-9]{5}|-[0-9]{6}-[0-9]{5})(?![0-9])"
+#: North American numbers: with the country code 1, or as area code, exchange and line set apart.
+PHONE = (r"(?:(?<![0-9+])(?:\+?1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}|\+1[0-9]{10}|\([2-9][0-9]{2}\)[ .-]?[2-9][0-9]{2}[ .-][0-9]{4})"
+         r"|(?<![0-9+./-])[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4})(?![0-9])")
+#: A plus sign, another country code and 8 to 15 digits in all.
+FOREIGN_PHONE = r"(?<![0-9+])\+[2-9](?:[ .()-]{0,2}[0-9]){7,14}(?![0-9])"
+#: Country codes of one and two digits; all others have three.
+SHORT_COUNTRY_CODES = "^(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
+DAY_FIRST_DATE = r"(?<![0-9./-])(?:0[1-9]|[12][0-9]|3[01])([./-])(?:0[1-9]|1[0-2])\1(?:19|20)[0-9]{2}(?![0-9-])"
 #: The days from 1900-01-01 to 2099-12-31 are 17 x 4297.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
 
@@ -38,7 +47,7 @@ def _noise(key: str, label: str, turn: int, value: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
-def permute(value: Column, halves: tuple[int, int], key: str, label: str) -> Column:
+def permute(value: Column, halves: tuple[int | Column, int | Column], key: str, label: str) -> Column:
     """Permute the whole numbers below ``halves[0] * halves[1]``; each round shifts one half
     by an amount that the other half decides."""
     def turn(k: int) -> Callable[[Column], Column]:
@@ -77,26 +86,65 @@ def _in_layout(layout: Column, digits: Column) -> Column:
 
 
 def _luhn_sum(digits: Column) -> Column:
-    """The Luhn sum of a 16-digit number: every other digit counts twice, less 9 if above 9."""
+    """The Luhn sum of up to 16 digits: every other digit counts twice, less 9 if above 9."""
+    digits = F.lpad(digits, 16, "0")
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda total, at: total + F.when(
         at % 2 == 1, F.substring(digits, at, F.lit(1)).cast("int") * 2
         - F.when(F.substring(digits, at, F.lit(1)) > "4", 9).otherwise(0)
     ).otherwise(F.substring(digits, at, F.lit(1)).cast("int")))
 
 
-def card_pseudonym(value: Column, key: str) -> Column:
-    """Keeps the four issuer digits, permutes the eleven after them and sets the check digit."""
-    digits = _digits(value)
-    inner = permute(F.substring(digits, 5, 11).cast("bigint"), (10 ** 5, 10 ** 6), key, "card")
-    body = F.concat(F.substring(digits, 1, 4), _padded(inner, 11))
+def card_pseudonym(value: Column, key: str, size: int = 16) -> Column:
+    """Keeps the four issuer digits, permutes those after them and sets the check digit."""
+    digits, free = _digits(value), size - 5
+    inner = permute(F.substring(digits, 5, free).cast("bigint"), (10 ** 5, 10 ** (free - 5)), key, "card")
+    body = F.concat(F.substring(digits, 1, 4), _padded(inner, free))
     check = F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
     return F.when(_luhn_sum(digits) % 10 == 0, _in_layout(value, F.concat(body, check.cast("string")))).otherwise(value)
 
 
+def short_card_pseudonym(value: Column, key: str) -> Column:
+    return card_pseudonym(value, key, 15)
+
+
 def phone_pseudonym(value: Column, key: str) -> Column:
-    """Keeps the country code and the punctuation."""
-    number = permute(F.substring(_digits(value), 2, 10).cast("bigint"), (10 ** 5, 10 ** 5), key, "phone")
-    return _in_layout(value, F.concat(F.lit("1"), _padded(number, 10)))
+    """Keeps the country code, if there is one, and the punctuation.
+
+    Area code and exchange start with 2 to 9 in a valid number; what does so before does so after.
+    """
+    digits = _digits(value)
+    part = lambda at, size: F.substring(F.right(digits, F.lit(10)), at, size).cast("bigint")
+
+    def new(n: Column) -> Column:
+        least = [F.when(n[k] >= 200, 200).otherwise(0) for k in ("area", "exchange")]
+        area, exchange = [F.when(n[k] >= 200, 800).otherwise(200) for k in ("area", "exchange")]
+        number = ((n["area"] - least[0]) * exchange + n["exchange"] - least[1]) * 10 ** 4 + n["line"]
+        moved = F.array(permute(number, (area * 100, exchange * 100), key, "phone"))
+        return F.element_at(F.transform(moved, lambda m: F.concat(
+            _padded(F.floor(m / (exchange * 10 ** 4)) + least[0], 3), _padded(F.floor(m / 10 ** 4) % exchange + least[1], 3), _padded(m % 10 ** 4, 4))), 1)
+
+    parts = F.array(F.struct(part(1, 3).alias("area"), part(4, 3).alias("exchange"), part(7, 4).alias("line")))
+    country = F.when(F.length(digits) > 10, "1").otherwise("")
+    return _in_layout(value, F.concat(country, F.element_at(F.transform(parts, new), 1)))
+
+
+def foreign_phone_pseudonym(value: Column, key: str) -> Column:
+    """Keeps the country code, the length and the punctuation; a number that starts with no 0 gets none."""
+    digits = _digits(value)
+    code = F.regexp_extract(digits, SHORT_COUNTRY_CODES, 0)
+    code = F.when(code == "", F.substring(digits, 1, 3)).otherwise(code)
+
+    def new(n: Column) -> Column:
+        size = F.length(n["digits"]) - F.length(n["code"])
+        number = F.right(n["digits"], size)
+        low = F.floor(size / 2)
+        power = lambda k: F.pow(F.lit(10.0), k).cast("bigint")
+        least = F.when(number.startswith("0"), 0).otherwise(power(size - 1))
+        halves = (F.when(number.startswith("0"), 1).otherwise(9) * power(size - 1 - low), power(low))
+        moved = permute(number.cast("bigint") - least, halves, key, "foreign phone") + least
+        return F.concat(n["code"], F.lpad(moved.cast("string"), size, F.lit("0")))
+
+    return _in_layout(value, F.element_at(F.transform(F.array(F.struct(digits.alias("digits"), code.alias("code"))), new), 1))
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
@@ -106,12 +154,16 @@ def address_pseudonym(value: Column, key: str) -> Column:
         ".", *(F.shiftright(n, shift).bitwiseAND(F.lit(255)) for shift in (24, 16, 8, 0)))), 1)
 
 
-def date_pseudonym(value: Column, key: str) -> Column:
-    """A date of the years 1900 to 2099; text that names no day of the calendar stays."""
-    day = F.try_to_date(value, "yyyy-MM-dd")
+def date_pseudonym(value: Column, key: str, layout: str = "yyyyMMdd") -> Column:
+    """A date of the years 1900 to 2099; text that names no day of the calendar stays. One day in two layouts stays one day."""
+    day = F.try_to_date(_digits(value), layout)
     number = permute(F.date_diff(day, F.lit(FIRST_DAY).cast("date")), DAY_HALVES, key, "date")
-    return F.when(day.isNull(), value).otherwise(
-        F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int")), "yyyy-MM-dd"))
+    new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int")), layout)
+    return F.when(day.isNull(), value).otherwise(_in_layout(value, new))
+
+
+def day_first_date_pseudonym(value: Column, key: str) -> Column:
+    return date_pseudonym(value, key, "ddMMyyyy")
 
 
 def email_pseudonym(value: Column, key: str) -> Column:
@@ -145,8 +197,9 @@ def email_pseudonym(value: Column, key: str) -> Column:
 
 
 #: Kinds in the order in which they are exchanged.
-KINDS = (("email", EMAIL, email_pseudonym), ("card", CARD, card_pseudonym), ("phone", PHONE, phone_pseudonym),
-         ("address", ADDRESS, address_pseudonym), ("date", DATE, date_pseudonym))
+KINDS = (("email", EMAIL, email_pseudonym), ("card", CARD, card_pseudonym), ("short card", SHORT_CARD, short_card_pseudonym),
+         ("phone", PHONE, phone_pseudonym), ("foreign phone", FOREIGN_PHONE, foreign_phone_pseudonym), ("address", ADDRESS, address_pseudonym),
+         ("date", DATE, date_pseudonym), ("day-first date", DAY_FIRST_DATE, day_first_date_pseudonym))
 
 
 def _keyed(pseudonym: Callable[[Column, str], Column], key: str) -> Callable[[Column], Column]:

@@ -7,6 +7,7 @@ Every function takes the session and a folder with ``documents``, ``pages``, ``b
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,13 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of the session; one that has none gets a random one, so that nobody can undo its pseudonyms."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
+
+
 def piece_model(folder: str | None = None) -> str:
     return vocabulary_file(PIECE_MODEL, folder)
 
@@ -50,7 +58,7 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), spark.conf.get(PSEUDONYM_KEY, "documents"))
+    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), pseudonym_key(spark))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
