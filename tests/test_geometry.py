@@ -18,6 +18,8 @@ from areaweave.operators.overlay import overlay_areas
 from areaweave.operators.spatial_join import (CELL_ROW_BYTES, MAX_CELLS_ACROSS, join_points_to_polygons, plan_grid,
                                               with_bbox)
 from areaweave.operators.union import union_moments
+from areaweave.plans.interpolation import zone_unit_fragments
+from areaweave.plans.pipeline import FeaturePipeline
 from areaweave.plans import jobs
 from tests.jts import Jts
 
@@ -214,6 +216,12 @@ def test_points_in_and_near_polygons_of_all_sizes(spark, distance):
         assert sorted((r.id, r.pid) for r in found.collect()) == expected
 
 
+def test_overlay_has_one_python_step(spark, sf0001, tmp_path, capsys):
+    p = FeaturePipeline(spark, sf0001, str(tmp_path))
+    zone_unit_fragments(p.valid_units, p.valid_zones).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_unit_surroundings_against_jts_distances(spark, sf0001):
     jts = Jts(spark)
     p = jobs.pipeline(spark, sf0001, "surroundings-test")
