@@ -19,6 +19,7 @@ from areaweave.operators.spatial_join import (CELL_ROW_BYTES, MAX_CELLS_ACROSS,
                                               with_bbox)
 from areaweave.operators.union import union_moments
 from areaweave.plans import jobs
+from areaweave.plans.features import establishment_zone_matches
 from areaweave.plans.interpolation import zone_unit_fragments
 from areaweave.plans.pipeline import FeaturePipeline
 from tests.jts import Jts
@@ -216,6 +217,23 @@ def test_points_in_and_near_polygons_of_all_sizes(spark, distance):
         assert sorted((r.id, r.pid) for r in found.collect()) == expected
 
 
+def test_corners_settle_most_distances_without_the_edges(spark):
+    """A point near a corner or far to one side needs no edge; here the edges are missing."""
+    square = [[[(0.0, 0.0), (100.0, 0.0), (100.0, 100.0), (0.0, 100.0), (0.0, 0.0)]]]
+    points = [(-30.0, -30.0, True), (130.0, 100.0, True), (-51.0, 50.0, False), (140.0, 140.0, False), (50.0, 149.0, None)]
+    rows = (spark.createDataFrame([(square, *p) for p in points], f"geometry {GEOM}, x double, y double, expected boolean")
+            .withColumn("corners", G.outermost_corners(G.edges("geometry"))))
+    no_edges = F.lit(None).cast("array<struct<ax:double,ay:double,bx:double,by:double>>")
+    found = rows.select("expected", G.point_near_polygon(F.col("x"), F.col("y"), no_edges, F.col("corners"), 50.0).alias("near")).collect()
+    assert [r.near for r in found] == [r.expected for r in found]
+
+
+def test_points_of_one_file_are_joined_on_all_cores(spark, sf0001):
+    p = jobs.pipeline(spark, sf0001, "spread-test")
+    matches = establishment_zone_matches(p.latest.coalesce(1), p.zones)
+    assert matches.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_overlay_has_one_python_step(spark, sf0001, tmp_path, capsys):
     p = FeaturePipeline(spark, sf0001, str(tmp_path))
     zone_unit_fragments(p.valid_units, p.valid_zones).explain()
